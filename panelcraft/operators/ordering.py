@@ -11,8 +11,11 @@ bottleneck. These helpers use a two-level prefix sum instead:
 3. prefix-sum those totals per group and join the offsets back (small side);
 4. number and sum rows inside each block, then add the block's offset.
 
-The range exchange is shared by the totals and the row-level branch, so both
-see the same blocks.
+The block of a row must be the same in the totals and in the row-level branch.
+A range exchange samples its input to pick boundaries, so two evaluations of
+it could cut differently; the tagged rows are therefore written once with a
+reliable ``checkpoint()`` to the shared checkpoint folder, which also pins them
+if an executor is lost.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcraft.session import shuffle_partitions
+from panelcraft.session import checkpoint_dir, shuffle_partitions
 
 BLOCK = "_block"
 
@@ -46,7 +49,8 @@ def ordered_positions(
     order = [_as_sort(c) for c in order]
     n = blocks or shuffle_partitions(df.sparkSession)
     ranged = df.repartitionByRange(n, *[F.col(g).asc() for g in group_cols], *order)
-    tagged = ranged.withColumn(BLOCK, F.spark_partition_id())
+    checkpoint_dir(df.sparkSession)
+    tagged = ranged.withColumn(BLOCK, F.spark_partition_id()).checkpoint(eager=True)
 
     totals = tagged.groupBy(*group_cols, BLOCK).agg(
         F.count(F.lit(1)).alias("_bn"), *[F.sum(c).alias(f"_bs_{c}") for c in sum_cols]

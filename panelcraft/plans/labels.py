@@ -80,3 +80,32 @@ def undersample_bernoulli(spark: SparkSession, data_dir: str, months=TRAIN_MONTH
     """Every churn row of the months plus the Continua rows of customers drawn with probability rate."""
     lab = common.labelled_panel(spark, data_dir).where(F.col(C.PERIOD).isin(list(months)))
     return S.undersample_bernoulli(lab.select(C.ENTITY, C.PERIOD, C.CLASS), rate, seed)
+
+
+# Reference SQL (DuckDB) for the deterministic label queries.
+BUILD_LABELS_SQL = "WITH " + common.PANEL_SQL + "," + common.LABELS_SQL + """
+SELECT numero_de_cliente, foto_mes, clase_ternaria, clase_peso, clase_binaria, clase_binaria_2 FROM labelled"""
+
+CHURN_LABEL_CALENDAR_SQL = "WITH " + common.PANEL_SQL + """,
+idx AS (SELECT numero_de_cliente, foto_mes, (foto_mes // 100) * 12 + foto_mes % 100 AS i FROM panel),
+lim AS (SELECT max(i) AS l FROM idx)
+SELECT a.numero_de_cliente, a.foto_mes,
+  CASE WHEN a.i + 1 > lim.l THEN NULL
+       WHEN NOT EXISTS (SELECT 1 FROM idx b WHERE b.numero_de_cliente = a.numero_de_cliente AND b.i = a.i + 1) THEN 'BAJA+1'
+       WHEN a.i + 2 > lim.l THEN NULL
+       WHEN NOT EXISTS (SELECT 1 FROM idx b WHERE b.numero_de_cliente = a.numero_de_cliente AND b.i = a.i + 2) THEN 'BAJA+2'
+       ELSE 'Continua' END AS clase_calendario
+FROM idx a, lim"""
+
+LAST_SEEN_SQL = "WITH " + common.PANEL_SQL + """
+SELECT numero_de_cliente, min(foto_mes) AS first_month, max(foto_mes) AS last_month, count(*)::BIGINT AS n_rows,
+  ((max(foto_mes) // 100 * 12 + max(foto_mes) % 100) - (min(foto_mes) // 100 * 12 + min(foto_mes) % 100) + 1 - count(*))::BIGINT AS n_missing,
+  max(foto_mes) < (SELECT max(foto_mes) FROM panel) AS "left"
+FROM panel GROUP BY numero_de_cliente"""
+
+MERGE_RECENT_EXTRACT_SQL = "WITH " + common.PANEL_SQL + """
+SELECT numero_de_cliente, foto_mes, origen FROM panel"""
+
+DROP_CLASS_IN_PERIODS_SQL = "WITH " + common.PANEL_SQL + "," + common.LABELS_SQL + """
+SELECT numero_de_cliente, foto_mes, clase_ternaria FROM labelled
+WHERE NOT (foto_mes IN (202101, 202102, 202103) AND clase_ternaria IS NOT DISTINCT FROM 'Continua')"""

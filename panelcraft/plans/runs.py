@@ -66,3 +66,42 @@ def churn_profit_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = lab.select(C.ENTITY, C.PERIOD, C.CLASS, F.coalesce(fall, F.lit(0)).cast("double").alias("score"))
     scored = scored.where(F.col(C.CLASS).isNotNull())
     return R.evaluate_runs(scored, [C.PERIOD])
+
+
+# Reference SQL (DuckDB) for the run evaluations.
+_RUN_BASE = "WITH " + common.PANEL_SQL + "," + common.LABELS_SQL + "," + common.SCORES_SQL
+
+RUN_PROFIT_SUMMARY_SQL = _RUN_BASE + "," + common.CURVE_SQL + "," + common.SUMMARY_SQL + """
+SELECT * FROM summary"""
+
+PROFIT_CURVE_SQL = _RUN_BASE + "," + common.CURVE_SQL + """
+SELECT experiment, foto_mes, position, numero_de_cliente, score, clase_ternaria, payoff, cum_profit FROM curve"""
+
+PROFIT_AT_THRESHOLD_SQL = _RUN_BASE + """
+SELECT experiment, foto_mes, count(*) FILTER (WHERE score >= 0.025)::BIGINT AS n_contacted,
+       coalesce(sum(payoff) FILTER (WHERE score >= 0.025), 0)::DOUBLE / 1.0 AS profit
+FROM scored GROUP BY ALL"""
+
+PROFIT_AT_K_SQL = _RUN_BASE + "," + common.CURVE_SQL + """
+SELECT experiment, foto_mes, count(*) FILTER (WHERE position < 11500)::BIGINT AS n_contacted,
+       coalesce(sum(payoff) FILTER (WHERE position < 11500), 0)::DOUBLE AS profit
+FROM curve GROUP BY ALL"""
+
+RUN_STABILITY_SQL = RUN_PROFIT_SUMMARY_SQL.replace("SELECT * FROM summary", """,
+st AS (SELECT foto_mes, experiment, plateau_profit,
+              min(plateau_profit) OVER (PARTITION BY foto_mes) AS lo, max(plateau_profit) OVER (PARTITION BY foto_mes) AS hi
+       FROM summary)
+SELECT foto_mes, experiment, plateau_profit,
+       (row_number() OVER (PARTITION BY foto_mes ORDER BY plateau_profit DESC, experiment ASC))::INTEGER AS rank,
+       (CASE WHEN hi = lo THEN 1 ELSE least(floor(20 * (plateau_profit - lo) / (hi - lo)) + 1, 20) END)::INTEGER AS bin
+FROM st""")
+
+CHURN_PROFIT_SLICE_SQL = "WITH " + common.PANEL_SQL + "," + common.LABELS_SQL + """,
+s AS (
+  SELECT p.numero_de_cliente, 'slice' AS experiment, p.foto_mes, l.clase_ternaria,
+         coalesce(lag(p.ctrx_quarter) OVER (PARTITION BY p.numero_de_cliente ORDER BY p.foto_mes) - p.ctrx_quarter, 0)::DOUBLE AS score
+  FROM panel p JOIN labelled l USING (numero_de_cliente, foto_mes)),
+scored AS (
+  SELECT *, (CASE WHEN clase_ternaria = 'BAJA+2' THEN 780000 ELSE -20000 END)::BIGINT AS payoff
+  FROM s WHERE clase_ternaria IS NOT NULL),""" + common.CURVE_SQL + "," + common.SUMMARY_SQL + """
+SELECT foto_mes, n_scored, best_index, best_k, threshold, max_profit, plateau_profit FROM summary"""

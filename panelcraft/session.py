@@ -34,7 +34,7 @@ def build_session(app_name: str = "panelcraft", master: str | None = None, conf:
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``; jobs that cut lineage write there."""
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: point it at a folder every executor can reach"
