@@ -71,17 +71,27 @@ def add_history(df: DataFrame, columns, skip_existing: bool = True, **kwargs) ->
     return df.selectExpr("*", *[f"{e} AS {_q(n)}" for n, e in pairs])
 
 
-def history_map(df: DataFrame, columns, keep=C.KEYS, out: str = "features", lags=LAGS,
-                preceding: int = ROLLING_PRECEDING, slope_on: str = "cliente_antiguedad",
-                entity: str = C.ENTITY, period: str = C.PERIOD) -> DataFrame:
-    """Keys plus one map<string, double> column holding every history feature.
+def history_names(columns, lags=LAGS) -> list[str]:
+    """Feature names in the order of ``history_values``: per attribute, lag and delta per
+    offset, then slope, max, min and mean."""
+    names = []
+    for c in columns:
+        for k in lags:
+            names += [f"{c}_lag_{k}", f"{c}_delta_{k}"]
+        names += [f"{c}_slope", f"{c}_max", f"{c}_min", f"{c}_mean"]
+    return names
+
+
+def history_values(df: DataFrame, columns, out: str = "history", lags=LAGS, preceding: int = ROLLING_PRECEDING,
+                   slope_on: str = "cliente_antiguedad", entity: str = C.ENTITY, period: str = C.PERIOD) -> DataFrame:
+    """(entity, period, array<double>) with every history feature in ``history_names`` order.
 
     The rows are hash-partitioned by customer once; each row is then split into
     one narrow row per attribute (a generator, which keeps the partitioning), the
     14 features are computed over ``partitionBy(customer, attribute)`` and folded
-    back per customer-month. Both later steps reuse the customer partitioning, so
-    the plan has a single exchange, and the window carries 14 expressions rather
-    than thousands.
+    back per customer-month in attribute order. Both later steps reuse the customer
+    partitioning, so the plan has a single exchange, and the window carries 14
+    expressions rather than thousands.
     """
     columns = list(columns)
     wide = df.select(
@@ -90,29 +100,28 @@ def history_map(df: DataFrame, columns, keep=C.KEYS, out: str = "features", lags
     ).repartition(entity)
     long = wide.select(
         entity, period, "_t",
-        F.inline(F.array(*[F.struct(F.lit(c).alias("_c"), F.col(c).alias("_x")) for c in columns])),
+        F.inline(F.array(*[F.struct(F.lit(i).alias("_i"), F.col(c).alias("_x")) for i, c in enumerate(columns)])),
     )
-    w = Window.partitionBy(entity, "_c").orderBy(period)
+    w = Window.partitionBy(entity, "_i").orderBy(period)
     frame = w.rowsBetween(-preceding, Window.currentRow)
     x = F.col("_x")
-
-    def kv(suffix, value):
-        return F.struct(F.concat(F.col("_c"), F.lit(suffix)).alias("k"), value.cast("double").alias("v"))
-
-    pairs = []
+    values = []
     for k in lags:
         lagged = F.lag(x, k).over(w)
-        pairs += [kv(f"_lag_{k}", lagged), kv(f"_delta_{k}", x - lagged)]
-    pairs += [
-        kv("_slope", F.regr_slope(x, F.col("_t")).over(frame)),
-        kv("_max", F.max(x).over(frame)),
-        kv("_min", F.min(x).over(frame)),
-        kv("_mean", F.avg(x).over(frame)),
-    ]
-    per_attribute = long.select(entity, period, F.array(*pairs).alias("_kv"))
-    folded = per_attribute.groupBy(entity, period).agg(
-        F.map_from_entries(F.flatten(F.collect_list("_kv"))).alias(out)
-    )
+        values += [lagged, x - lagged]
+    values += [F.regr_slope(x, F.col("_t")).over(frame), F.max(x).over(frame), F.min(x).over(frame), F.avg(x).over(frame)]
+    per_attribute = long.select(entity, period, F.struct("_i", F.array(*[v.cast("double") for v in values]).alias("_v")).alias("_s"))
+    ordered = F.flatten(F.transform(F.array_sort(F.collect_list("_s")), lambda s: s["_v"]))
+    return per_attribute.groupBy(entity, period).agg(ordered.alias(out))
+
+
+def history_map(df: DataFrame, columns, keep=C.KEYS, out: str = "features", **kwargs) -> DataFrame:
+    """Keys plus one map<string, double> column holding every history feature."""
+    columns = list(columns)
+    names = F.array(*[F.lit(n) for n in history_names(columns, kwargs.get("lags", LAGS))])
+    values = history_values(df, columns, "_values", **kwargs)
+    entity, period = kwargs.get("entity", C.ENTITY), kwargs.get("period", C.PERIOD)
+    folded = values.select(entity, period, F.map_from_arrays(names, F.col("_values")).alias(out))
     extra = [k for k in keep if k not in (entity, period)]
     if extra:
         folded = folded.join(df.select(entity, period, *extra), [entity, period])
