@@ -75,3 +75,46 @@ def approx_period_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distribution_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return PR.approx_quartiles(common.panel(spark, data_dir), C.NUMERIC_ATTRIBUTES)
+
+
+# Reference SQL (DuckDB) for the deterministic profiles.
+HISTORY_LENGTH_SQL = "WITH " + common.PANEL_SQL + """
+SELECT numero_de_cliente, count(*)::BIGINT AS n_rows FROM panel GROUP BY numero_de_cliente HAVING count(*) > 12"""
+
+PERIOD_STDDEVS_SQL = "WITH " + common.PANEL_SQL + """,
+wide AS (SELECT foto_mes, """ + ", ".join(f"{c}::DOUBLE AS {c}" for c in C.NUMERIC_ATTRIBUTES) + """ FROM panel),
+long AS (SELECT * FROM wide UNPIVOT INCLUDE NULLS (x FOR column_name IN (""" + ", ".join(C.NUMERIC_ATTRIBUTES) + """)))
+SELECT foto_mes, column_name, stddev_samp(x)::DOUBLE AS stddev FROM long GROUP BY ALL"""
+
+VALUE_COUNTS_SQL = "WITH " + common.PANEL_SQL + "," + common.LABELS_SQL + """,
+lp AS (SELECT p.*, l.clase_ternaria FROM panel p JOIN labelled l USING (numero_de_cliente, foto_mes)),
+long AS (
+  SELECT 'clase_ternaria' AS column_name, clase_ternaria AS value FROM lp UNION ALL
+  SELECT 'cliente_vip', cliente_vip::VARCHAR FROM lp UNION ALL
+  SELECT 'Visa_status', Visa_status::VARCHAR FROM lp UNION ALL
+  SELECT 'Master_status', Master_status::VARCHAR FROM lp UNION ALL
+  SELECT 'tmobile_app', tmobile_app FROM lp)
+SELECT column_name, value, count(*)::BIGINT AS n, (count(*) / (SELECT count(*) FROM lp))::DOUBLE AS share FROM long GROUP BY ALL"""
+
+DISTRIBUTION_SQL = "WITH " + common.PANEL_SQL + """,
+v AS (SELECT mcuentas_saldo::DOUBLE AS x FROM panel WHERE mcuentas_saldo IS NOT NULL),
+s AS (SELECT min(x) AS mn, max(x) AS mx, (max(x) - min(x)) / 20 AS w FROM v),
+b AS (SELECT CASE WHEN s.mx = s.mn THEN 1 ELSE least(floor((x - s.mn) / s.w) + 1, 20) END AS bin FROM v, s),
+g AS (SELECT range::INTEGER AS bin FROM range(1, 21))
+SELECT g.bin, (s.mn + (g.bin - 1) * s.w)::DOUBLE AS lower, (s.mn + g.bin * s.w)::DOUBLE AS upper,
+       (SELECT count(*) FROM b WHERE b.bin = g.bin)::BIGINT AS n
+FROM g, s WHERE s.mn IS NOT NULL"""
+
+BROKEN_PERIODS_SQL = "WITH " + common.PANEL_SQL + """,
+wide AS (SELECT foto_mes, """ + ", ".join(f"{c}::DOUBLE AS {c}" for c in C.NUMERIC_ATTRIBUTES) + """ FROM panel),
+long AS (SELECT * FROM wide UNPIVOT INCLUDE NULLS (x FOR column_name IN (""" + ", ".join(C.NUMERIC_ATTRIBUTES) + """))),
+pos AS (SELECT unnest([""" + ", ".join(f"'{c}'" for c in C.NUMERIC_ATTRIBUTES) + """]) AS column_name,
+               generate_subscripts([""" + ", ".join(f"'{c}'" for c in C.NUMERIC_ATTRIBUTES) + """], 1) AS idx),
+st AS (SELECT foto_mes, column_name, min(x) AS mn, max(x) AS mx, count(x) AS n, avg(x) AS av FROM long GROUP BY ALL),
+flags AS (SELECT st.*, pos.idx FROM st JOIN pos USING (column_name))
+SELECT foto_mes,
+  count(*) FILTER (WHERE n > 0 AND mn = mx)::INTEGER AS n_constant,
+  coalesce(list(column_name ORDER BY idx) FILTER (WHERE n > 0 AND mn = mx), []) AS constant_columns,
+  count(*) FILTER (WHERE av = 0)::INTEGER AS n_zero_mean,
+  coalesce(list(column_name ORDER BY idx) FILTER (WHERE av = 0), []) AS zero_mean_columns
+FROM flags GROUP BY foto_mes"""

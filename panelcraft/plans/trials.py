@@ -21,3 +21,27 @@ def top_trials(spark: SparkSession, data_dir: str, n: int = 1) -> DataFrame:
     top = TR.top_trials(read_table(spark, data_dir, "tuning_trials"), n)
     return top.select("study", "rank", "trial_number", "ganancia_media_meseta", "ganancia_max", "params",
                       "best_iter_trial", F.col("configuracion.modelo").alias("modelo"))
+
+
+# Reference SQL (DuckDB) for the trial-history queries.
+_KEPT_SQL = """
+WITH d AS (SELECT DISTINCT * FROM tuning_trials),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY study, trial_number ORDER BY
+      (state = 'COMPLETE') DESC,
+      CASE WHEN state = 'COMPLETE' THEN coalesce(ganancia_media_meseta, '-inf'::DOUBLE) END DESC NULLS LAST,
+      datetime_start DESC, state ASC) AS rn
+  FROM d),
+kept AS (SELECT * FROM ranked WHERE rn = 1)"""
+
+RESUME_TRIAL_HISTORY_SQL = _KEPT_SQL + """
+SELECT study, trial_number, state, ganancia_media_meseta, cliente_optimo, params,
+       (max(trial_number) OVER (PARTITION BY study) + 1)::INTEGER AS next_trial_number, state = 'RUNNING' AS rerun
+FROM kept"""
+
+TOP_TRIALS_SQL = _KEPT_SQL + """,
+done AS (SELECT *, row_number() OVER (PARTITION BY study ORDER BY ganancia_media_meseta DESC, trial_number ASC) AS r
+         FROM kept WHERE state = 'COMPLETE' AND ganancia_media_meseta IS NOT NULL)
+SELECT study, r::INTEGER AS rank, trial_number, ganancia_media_meseta, ganancia_max, params, best_iter_trial,
+       configuracion.modelo AS modelo
+FROM done WHERE r <= 1"""

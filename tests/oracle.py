@@ -28,6 +28,8 @@ def _norm(v):
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
         v = v.tolist()
     if isinstance(v, dict):
+        if set(v.keys()) == {"key", "value"}:
+            return {k: _norm(x) for k, x in zip(list(v["key"]), list(v["value"]))}
         return {k: _norm(x) for k, x in v.items()}
     if isinstance(v, (list, tuple)):
         if v and isinstance(v[0], tuple) and len(v[0]) == 2:
