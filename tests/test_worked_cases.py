@@ -111,3 +111,14 @@ def test_subset_ids_by_size_then_position():
     assert len(ids) == 4095
     assert ids[0] == ["m0"] and ids[11] == ["m11"] and ids[12] == ["m0", "m1"]
     assert ids[492] == ["m1", "m2", "m7", "m11"]
+
+
+def test_seed_stability_leaves_out_the_seed_mean(spark):
+    from panelcraft.plans.training import seed_stability
+    stats = spark.createDataFrame(
+        [(202106, 1, 10.0), (202106, 2, 30.0), (202106, 3, 20.0), (202106, -1, 1000.0), (202107, 1, 5.0)],
+        "foto_mes int, seed int, plateau_profit double")
+    got = {(r[0], r[1]): (r[3], r[4]) for r in seed_stability(stats).collect()}
+    assert set(got) == {(202106, 1), (202106, 2), (202106, 3), (202107, 1)}
+    assert got[(202106, 2)][0] == 1 and got[(202106, 3)][0] == 2 and got[(202106, 1)][0] == 3
+    assert got[(202106, 1)][1] == 1 and got[(202106, 2)][1] == 20
