@@ -117,9 +117,7 @@ def resampled_profit(scored: DataFrame, group_cols, n_splits: int = 50, seed: in
     rows = scored.select(*group_cols, entity, score, cls, split)
     rows = rows.withColumn("_u", seeded_uniform(seed, "split", *group_cols, entity))
     strata = group_cols + ["split", cls]
-    ranked = ordered_positions(rows, strata, [F.col("_u").asc(), F.col(entity).asc()])
-    sizes = rows.groupBy(*strata).agg(F.count(F.lit(1)).alias("_size"))
-    ranked = ranked.join(sizes, strata, "inner")
+    ranked = ordered_positions(rows, strata, [F.col("_u").asc(), F.col(entity).asc()], size_col="_size")
     public = F.col("position") < F.round(F.col("_size") * public_share)
     side = F.when(public, F.lit("public")).otherwise(F.lit("private"))
     share = F.when(public, F.lit(public_share)).otherwise(F.lit(1.0 - public_share))

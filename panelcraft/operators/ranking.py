@@ -43,9 +43,8 @@ def period_ntile(df: DataFrame, columns, buckets: int = 20, entity: str = C.ENTI
     ordered by value ascending with nulls last and ties by entity, like SQL ntile."""
     long = unpivot(df, columns, (entity, period))
     group = [period, COLUMN]
-    ranked = ordered_positions(long, group, [F.col(VALUE).asc_nulls_last(), F.col(entity).asc()])
-    sizes = long.groupBy(*group).agg(F.count(F.lit(1)).alias("_size"))
-    return ranked.join(sizes, group).select(
+    ranked = ordered_positions(long, group, [F.col(VALUE).asc_nulls_last(), F.col(entity).asc()], size_col="_size")
+    return ranked.select(
         entity, period, COLUMN, ntile_from_position(F.col("position"), F.col("_size"), buckets).alias("bucket")
     )
 
@@ -61,9 +60,8 @@ def period_percent_rank(df: DataFrame, columns, entity: str = C.ENTITY, period:
     long = unpivot(df, columns, (entity, period))
     group = [period, COLUMN]
     counts = long.groupBy(*group, VALUE).agg(F.count(F.lit(1)).alias("_cnt"))
-    ranked = ordered_positions(counts, group, [F.col(VALUE).asc_nulls_last()], sum_cols=["_cnt"])
-    totals = counts.groupBy(*group).agg(F.sum("_cnt").alias("_n"))
-    ranks = ranked.join(totals, group).select(
+    ranked = ordered_positions(counts, group, [F.col(VALUE).asc_nulls_last()], sum_cols=["_cnt"], size_col="_values")
+    ranks = ranked.withColumnRenamed("total__cnt", "_n").select(
         F.col(period).alias("_rp"), F.col(COLUMN).alias("_rc"), F.col(VALUE).alias("_rv"),
         F.when(F.col("_n") > 1, (F.col("cum__cnt") - F.col("_cnt")) / (F.col("_n") - 1)).otherwise(F.lit(0.0)).alias("pct"),
     )

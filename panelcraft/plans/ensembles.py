@@ -28,9 +28,11 @@ def ensemble_search(spark: SparkSession, data_dir: str, members=None) -> DataFra
     members = list(members) if members else run_names(common.scores(spark, data_dir))
     subset_list = EN.subsets(members)
     gathered = EN.gather_scores(scored, [C.PERIOD, C.ENTITY, C.CLASS])
-    blended = EN.blend(gathered, subset_list, [C.PERIOD, C.ENTITY, C.CLASS]).drop("_by_run")
-    summary = R.evaluate_runs(blended, ["subset_id", C.PERIOD])
-    info = blended.select("subset_id", "members", "n_members").dropDuplicates(["subset_id"])
+    blended = EN.blend(gathered, subset_list, [C.PERIOD, C.ENTITY, C.CLASS])
+    summary = R.evaluate_runs(blended.select("subset_id", C.PERIOD, C.ENTITY, C.CLASS, "score"), ["subset_id", C.PERIOD])
+    # The subset list is built from the run names (at most 2^16 - 1 entries), not from the rows.
+    info = spark.createDataFrame([(sid, names, len(names)) for sid, names in subset_list],
+                                 "subset_id long, members array<string>, n_members int")
     return summary.join(info, "subset_id").select(
         "subset_id", C.PERIOD, "members", F.col("n_members").cast("int"), "n_scored", "best_index", "best_k",
         "threshold", "max_profit", "plateau_profit")

@@ -122,3 +122,34 @@ def test_seed_stability_leaves_out_the_seed_mean(spark):
     assert set(got) == {(202106, 1), (202106, 2), (202106, 3), (202107, 1)}
     assert got[(202106, 2)][0] == 1 and got[(202106, 3)][0] == 2 and got[(202106, 1)][0] == 3
     assert got[(202106, 1)][1] == 1 and got[(202106, 2)][1] == 20
+
+
+@pytest.mark.parametrize("batch_rows", ["7", "10000"])
+def test_positions_and_running_sums_match_a_window(spark, batch_rows):
+    from pyspark.sql import Window
+    from panelcraft.operators.ordering import ordered_positions
+    # Made-up rows: three groups, many tied scores, a null every fifth value, and one group of a single row.
+    df = spark.range(0, 2000).select(
+        (F.col("id") % 3).alias("g"), (F.col("id") * 7919 % 50).alias("s"), F.col("id").alias("e"),
+        F.when(F.col("id") % 5 == 0, None).otherwise(F.col("id") % 4 - 1).alias("p"),
+        F.when(F.col("id") % 7 == 0, None).otherwise(F.col("id") / 3.0).alias("q"),
+    ).unionByName(spark.createDataFrame([(9, 1, 5000, None, None)], "g long, s long, e long, p long, q double"))
+    previous = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    try:
+        got = ordered_positions(df, ["g"], [F.col("s").desc(), F.col("e").asc()], sum_cols=["p", "q"], blocks=5,
+                                size_col="n")
+        rows = {r["e"]: r for r in got.collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
+    w = Window.partitionBy("g").orderBy(F.col("s").desc(), F.col("e").asc())
+    upto = w.rowsBetween(Window.unboundedPreceding, 0)
+    exp = df.select("e", (F.row_number().over(w) - 1).alias("pos"), F.sum("p").over(upto).alias("cp"),
+                    F.sum("q").over(upto).alias("cq"), F.count(F.lit(1)).over(Window.partitionBy("g")).alias("n"),
+                    F.sum("p").over(Window.partitionBy("g")).alias("tp")).collect()
+    assert len(rows) == len(exp) == 2001
+    for r in exp:
+        g = rows[r["e"]]
+        assert g["position"] == r["pos"] and g["cum_p"] == r["cp"] and g["n"] == r["n"] and g["total_p"] == r["tp"]
+        assert (g["cum_q"] is None) == (r["cq"] is None)
+        assert r["cq"] is None or abs(g["cum_q"] - r["cq"]) <= 1e-9 * max(1.0, abs(r["cq"]))
