@@ -2,6 +2,8 @@
 
 import re
 
+from pyspark.sql import functions as F
+
 from panelcraft import columns as C
 from panelcraft.operators import behaviour as B
 from panelcraft.operators import history as H
@@ -39,3 +41,14 @@ def test_label_lookup_prunes_columns_and_months(spark, small_dir):
 def test_profit_summary_has_no_python(spark, small_dir):
     plan = _plan(runs.run_profit_summary(spark, small_dir))
     assert "EvalPython" not in plan
+
+
+def test_ordered_positions_shuffle_rows_only_once(spark):
+    from panelcraft.operators.ordering import ordered_positions
+    df = spark.range(0, 5000).select((F.col("id") % 4).alias("g"), (F.col("id") * 31 % 97).alias("s"),
+                                     F.col("id").alias("e"), (F.col("id") % 3).alias("p"))
+    out = ordered_positions(df, ["g"], [F.col("s").desc(), F.col("e").asc()], sum_cols=["p"], size_col="n")
+    plan = _plan(out)
+    # The range exchange ran before the checkpoint; after it only the small offsets table moves.
+    assert "Exchange hashpartitioning" not in plan and "Exchange rangepartitioning" not in plan
+    assert "BroadcastHashJoin" in plan
