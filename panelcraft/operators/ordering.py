@@ -32,8 +32,9 @@ from panelcraft.session import checkpoint_dir, shuffle_partitions
 
 BLOCK = "_block"
 IDX = "_idx"
-# Offsets tables up to this many rows (one per group and block) are broadcast to the row side.
-BROADCAST_OFFSETS = 2_000_000
+# Offsets tables up to this many rows (one per group and block, a few tens of bytes each) are
+# broadcast to the row side; larger ones are joined with a shuffle.
+BROADCAST_OFFSETS = 500_000
 
 
 def _as_sort(c) -> Column:

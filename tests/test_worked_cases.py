@@ -153,3 +153,14 @@ def test_positions_and_running_sums_match_a_window(spark, batch_rows):
         assert g["position"] == r["pos"] and g["cum_p"] == r["cp"] and g["n"] == r["n"] and g["total_p"] == r["tp"]
         assert (g["cum_q"] is None) == (r["cq"] is None)
         assert r["cq"] is None or abs(g["cum_q"] - r["cq"]) <= 1e-9 * max(1.0, abs(r["cq"]))
+
+
+def test_positions_without_broadcasting_the_offsets(spark, monkeypatch):
+    from pyspark.sql import Window
+    from panelcraft.operators import ordering
+    monkeypatch.setattr(ordering, "BROADCAST_OFFSETS", 0)
+    df = spark.range(0, 600).select((F.col("id") % 5).alias("g"), (F.col("id") % 13).alias("s"), F.col("id").alias("e"))
+    got = {r["e"]: r["position"] for r in ordering.ordered_positions(df, ["g"], ["s", "e"], blocks=4).collect()}
+    w = Window.partitionBy("g").orderBy("s", "e")
+    exp = {r["e"]: r["p"] for r in df.select("e", (F.row_number().over(w) - 1).alias("p")).collect()}
+    assert got == exp
