@@ -164,3 +164,11 @@ def test_positions_without_broadcasting_the_offsets(spark, monkeypatch):
     w = Window.partitionBy("g").orderBy("s", "e")
     exp = {r["e"]: r["p"] for r in df.select("e", (F.row_number().over(w) - 1).alias("p")).collect()}
     assert got == exp
+
+
+def test_positions_of_an_empty_input(spark):
+    from panelcraft.operators.ordering import ordered_positions
+    empty = spark.createDataFrame([], "g int, s double, e long, p long")
+    out = ordered_positions(empty, ["g"], [F.col("s").desc(), F.col("e").asc()], sum_cols=["p"], size_col="n")
+    assert out.collect() == []
+    assert {"position", "cum_p", "n", "total_p"} <= set(out.columns)
