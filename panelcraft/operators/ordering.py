@@ -81,7 +81,8 @@ def ordered_positions(
     whole = Window.partitionBy(*group_cols)
     sizes = [F.sum("_bn").over(whole).alias(size_col), *[F.sum(f"_bs_{c}").over(whole).alias(f"total_{c}")
                                                           for c in sum_cols]] if size_col else []
-    # One row per (group, block) that holds the group: at most groups + blocks rows.
+    # One row per (group, block) that holds the group: at most groups + blocks rows. ``_n0`` is
+    # the group's rows in earlier blocks minus the index of its first row in this block.
     offsets = totals.select(
         *group_cols,
         BLOCK,

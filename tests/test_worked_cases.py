@@ -172,3 +172,21 @@ def test_positions_of_an_empty_input(spark):
     out = ordered_positions(empty, ["g"], [F.col("s").desc(), F.col("e").asc()], sum_cols=["p"], size_col="n")
     assert out.collect() == []
     assert {"position", "cum_p", "n", "total_p"} <= set(out.columns)
+
+
+def test_positions_of_a_hot_group_spread_over_blocks(spark):
+    from pyspark.sql import Window
+    from panelcraft.operators.ordering import ordered_positions
+    # Made-up skew: group 0 holds two thirds of the rows, all with the same score.
+    df = spark.range(0, 3000).select(F.when(F.col("id") % 3 != 0, 0).otherwise(F.col("id") % 7 + 1).alias("g"),
+                                     F.when(F.col("id") % 3 != 0, 0.5).otherwise(F.col("id") / 3000.0).alias("s"),
+                                     F.col("id").alias("e"))
+    out = ordered_positions(df, ["g"], [F.col("s").desc(), F.col("e").asc()], blocks=6, size_col="n")
+    # The rows stay in their range blocks (the offsets are broadcast), so partitions are blocks.
+    hot_blocks = out.where("g = 0").select(F.spark_partition_id().alias("b")).distinct().count()
+    got = {r["e"]: (r["position"], r["n"]) for r in out.collect()}
+    w = Window.partitionBy("g").orderBy(F.col("s").desc(), F.col("e").asc())
+    exp = {r["e"]: (r["p"], r["n"]) for r in df.select(
+        "e", (F.row_number().over(w) - 1).alias("p"), F.count(F.lit(1)).over(Window.partitionBy("g")).alias("n")).collect()}
+    assert got == exp
+    assert hot_blocks > 1
