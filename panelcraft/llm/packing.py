@@ -9,10 +9,14 @@ tasks, needs bounded memory, and leaves padding only where a block's last pieces
 
 from __future__ import annotations
 
+import json
+import unicodedata
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +24,9 @@ from pyspark.sql import functions as F
 END = 1
 BLOCK_TOKENS = 4_000_000
 CACHED_WORDS = 1_000_000
+# The split pattern of the word-level tokenizers that the word cache is for, and the text it is applied to here.
+PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
+LATIN = regex.compile("[\x20-\x7E\xA1-\u012F\u0132-\u017F]*")
 PIECES = ("doc_id {id}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
 
 
@@ -36,32 +43,47 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.whole = Tokenizer.from_str(spec)
-        self.special = {t.content: i for i, t in self.whole.get_added_tokens_decoder().items()}
-        self.lowers = '"Lowercase"' in spec
-        self.known: dict[bytes, bytes] = {}
+        self.special = [t.content for t in self.whole.get_added_tokens_decoder().values()]
+        self.by_word = '"Lowercase"' in spec and json.dumps(PIECE.pattern) in spec
+        # Byte-level models spell each byte as a character: printable ones as themselves, the others from U+0100 on.
+        plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+        self.letters = {b: 0x100 + i for i, b in enumerate(sorted(set(range(0x100)) - set(plain)))}
+        self.words: dict[bytes, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
 
     def __call__(self, text: str) -> bytes:
-        if not self.special or not self.lowers or any(s in text.lower() for s in self.special):
-            return np.array(self.whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        if not self.by_word or any(s in text.lower() for s in self.special):
+            return self._encode(text)
         data = text.encode()
         words = (data if b"\xcc" in data or b"\xcd" in data else data.lower()).split()
         try:
-            return b"".join(map(self.known.__getitem__, words))
+            return b"".join(map(self.words.__getitem__, words))
         except KeyError:
-            self._learn(list(set(words) - self.known.keys()), words)
-            return b"".join(map(self.known.__getitem__, words))
-
-    def _learn(self, new: list[bytes], words: list[bytes]) -> None:
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-            new = list(set(words))
-        mark, end = next(iter(self.special.items()))
-        joined = f" {mark} ".join(w.decode() for w in new)
-        ids = np.array(self.whole.encode_batch_fast([joined], add_special_tokens=False)[0].ids, "<u4")
-        cuts = np.flatnonzero(ids == end)
-        data, at = ids.tobytes(), [0, *(4 * (cuts + 1)).tolist()]
-        to = [*(4 * cuts).tolist(), len(data)]
-        self.known.update(zip(new, (data[a:b] for a, b in zip(at, to))))
+            if len(self.words) > CACHED_WORDS:
+                self.words.clear()
+                self.pieces.clear()
+            self._learn([w for w in set(words) if w not in self.words])
+            return b"".join(map(self.words.__getitem__, words))
+
+    def _encode(self, text: str) -> bytes:
+        return np.array(self.whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _learn(self, new: list[bytes]) -> None:
+        """Split new words into the tokenizer's pieces and encode those not met before.
+
+        Words with characters beyond the Latin alphabets are left to the tokenizer whole.
+        """
+        joined = unicodedata.normalize("NFC", b" ".join(new).decode()).lower()
+        if not LATIN.fullmatch(joined):
+            self.words.update((w, self._encode(w.decode())) for w in new)
+            return
+        pieces = [PIECE.findall(w) for w in joined.split(" ")]
+        tokenize = self.whole.model.tokenize
+        for piece in {p for w in pieces for p in w if p not in self.pieces}:
+            spelled = piece.encode().decode("latin-1").translate(self.letters)
+            self.pieces[piece] = array("I", [t.id for t in tokenize(spelled)]).tobytes()
+        known = self.pieces.__getitem__
+        self.words.update(zip(new, [b"".join(map(known, w)) for w in pieces]))
 
 
 class OpenSequences:
