@@ -240,21 +240,18 @@ def event_table(events: DataFrame, prefix: str = "FE_DUMMY_") -> DataFrame:
     ).select("flag", "event_month")
 
 
-MAX_EVENTS = 10000
+EVENT_MONTHS = "_event_months"
 
 
-def event_flags(events: DataFrame, period: str = C.PERIOD, prefix: str = "FE_DUMMY_") -> Column:
-    """map<flag, 0/1>: 1 from the event's month on. The event list is a small dimension
-    table; it is read once (with a size guard) to build the map expression."""
-    rows = event_table(events, prefix).limit(MAX_EVENTS + 1).collect()
-    if len(rows) > MAX_EVENTS:
-        raise ValueError(f"more than {MAX_EVENTS} named events")
-    pairs = []
-    for r in sorted(rows, key=lambda r: r["flag"]):
-        pairs += [F.lit(r["flag"]), F.when(F.col(period) >= r["event_month"], 1).otherwise(0).cast("int")]
-    if not pairs:
-        return F.create_map().cast("map<string,int>")
-    return F.create_map(*pairs)
+def with_event_months(df: DataFrame, events: DataFrame, prefix: str = "FE_DUMMY_") -> DataFrame:
+    """Add map<flag, month> as EVENT_MONTHS. The events reach every row as one value, a scalar subquery."""
+    months = F.map_from_entries(F.sort_array(F.collect_list(F.struct("flag", "event_month"))))
+    return df.withColumn(EVENT_MONTHS, event_table(events, prefix).agg(months).scalar())
+
+
+def event_flags(period: str = C.PERIOD) -> Column:
+    """map<flag, 0/1>: 1 from the event's month on, for a table that has EVENT_MONTHS."""
+    return F.transform_values(EVENT_MONTHS, lambda _, month: (F.col(period) >= month).cast("int"))
 
 
 # Packs evaluated over the customer window in the first stage.
@@ -302,7 +299,8 @@ def add_packs(df: DataFrame, packs, events: DataFrame | None = None, skip_existi
     if "event_flags" in packs:
         if events is None:
             raise ValueError("event_flags needs the events table")
-        first["flags"] = event_flags(events)
+        df = with_event_months(df, events)
+        first["flags"] = event_flags()
     trend = first.pop("_fell_rentab", None)
     if trend is not None:
         helpers["_fell_rentab"] = trend
@@ -316,4 +314,4 @@ def add_packs(df: DataFrame, packs, events: DataFrame | None = None, skip_existi
         second.update(attrition_signals())
     second = {n: c for n, c in second.items() if n not in existing}
     out = stage.select("*", *[c.alias(n) for n, c in second.items()]) if second else stage
-    return out.drop(*[n for n in helpers if n in out.columns and n not in existing])
+    return out.drop(EVENT_MONTHS, *[n for n in helpers if n in out.columns and n not in existing])

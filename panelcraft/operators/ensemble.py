@@ -11,37 +11,30 @@ expansion happens inside the task that feeds the next exchange.
 
 from __future__ import annotations
 
-from itertools import combinations
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcraft import columns as C
+from panelcraft.operators.ordering import ordered_positions
 from panelcraft.sources.scores import RUN
 
-MAX_MEMBERS = 16  # 2^16 - 1 subsets; beyond this the search is not exhaustive any more
 
+def members_of(mask: Column, runs) -> Column:
+    """The runs whose place is set in the bit mask, in the order of ``runs``."""
+    return F.filter(F.array(*[F.lit(r) for r in runs]), lambda run, i: F.getbit(mask, i) == 1)
 
-def subsets(members) -> list[tuple[int, list[str]]]:
-    """Every non-empty subset of member positions, numbered from 0 by size and then
-    lexicographically by position; each comes with its members' names in position order."""
-    members = list(members)
-    if len(members) > MAX_MEMBERS:
-        raise ValueError(f"{len(members)} members give too many subsets (limit {MAX_MEMBERS})")
-    out = []
-    for size in range(1, len(members) + 1):
-        for combo in combinations(range(len(members)), size):
-            out.append((len(out), [members[i] for i in combo]))
-    return out
 
+def subset_table(spark: SparkSession, runs) -> DataFrame:
+    """Every non-empty subset of ``runs``: ``mask``, ``members``, ``n_members`` and ``subset_id``.
 
-def subset_column(subset_list) -> Column:
-    """An array literal of (subset_id, members, n_members) structs to explode per row."""
-    return F.array(*[
-        F.struct(F.lit(sid).cast("long").alias("subset_id"), F.array(*[F.lit(m) for m in names]).alias("members"),
-                 F.lit(len(names)).alias("n_members"))
-        for sid, names in subset_list
-    ])
+    Subsets are numbered from 0 by size and then by the places of their members.
+    """
+    places = F.filter(F.sequence(F.lit(0), F.lit(len(runs) - 1)), lambda i: F.getbit("mask", i) == 1)
+    subsets = spark.range(1, 1 << len(runs)).select(F.col("id").alias("mask")).select(
+        "mask", places.alias("_places"), members_of(F.col("mask"), runs).alias("members"))
+    numbered = ordered_positions(subsets.withColumn("n_members", F.size("members")), [], ["n_members", "_places"],
+                                 position_col="subset_id")
+    return numbered.select("mask", "members", "n_members", "subset_id")
 
 
 def gather_scores(scores: DataFrame, keys, value_cols=("score",)) -> DataFrame:
@@ -54,17 +47,14 @@ def member_values(members: Column, field: str) -> Column:
     return F.transform(members, lambda m: F.try_element_at(F.col("_by_run"), m)[field])
 
 
-def blend(gathered: DataFrame, subset_list, keep) -> DataFrame:
-    """Explode subsets; keep customers scored by every member; mean score over members."""
-    exploded = gathered.select(*keep, "_by_run", F.explode(subset_column(subset_list)).alias("_s"))
-    scores = member_values(F.col("_s.members"), "score")
-    mean = F.aggregate(scores, F.lit(0.0), lambda acc, x: acc + x) / F.col("_s.n_members")
-    out = exploded.select(
-        *keep, F.col("_s.subset_id").alias("subset_id"), F.col("_s.members").alias("members"),
-        F.col("_s.n_members").alias("n_members"), F.forall(scores, lambda x: x.isNotNull()).alias("_all"),
-        mean.alias("score"), "_by_run",
-    )
-    return out.where("_all").drop("_all")
+def blend(gathered: DataFrame, runs, keep) -> DataFrame:
+    """Mean score of every subset of ``runs``, by ``mask``, for the customers that all its members scored."""
+    exploded = gathered.select(*keep, "_by_run", F.explode(F.sequence(F.lit(1).cast("long"), F.lit((1 << len(runs)) - 1).cast("long"))).alias("mask")
+                               ).withColumn("members", members_of(F.col("mask"), runs))
+    scores = member_values(F.col("members"), "score")
+    mean = F.aggregate(scores, F.lit(0.0), lambda acc, x: acc + x) / F.size("members")
+    return exploded.where(F.forall(scores, lambda x: x.isNotNull())).select(
+        *keep, "mask", "members", F.size("members").alias("n_members"), mean.alias("score"), "_by_run")
 
 
 def fixed_blend(scores: DataFrame, members, keys=(C.PERIOD, C.ENTITY)) -> DataFrame:

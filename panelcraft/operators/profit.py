@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from panelcraft import columns as C
 from panelcraft.functions.hashing import seeded_uniform
-from panelcraft.operators.ordering import ordered_positions
+from panelcraft.operators.ordering import BROADCAST_OFFSETS, ordered_positions
+from panelcraft.session import checkpoint_dir
 
 HIT_PAYOFF = 780000  # profit of contacting a customer who is about to leave
 MISS_PAYOFF = -20000  # cost of contacting anyone else
@@ -59,7 +60,11 @@ def profit_summary(curve: DataFrame, group_cols, score: str = "score",
         F.col(f"_peak.{score}").cast("double").alias("threshold"),
         F.col("_peak.cum_profit").cast("double").alias("max_profit"),
     )
-    band = curve.join(peak.select(*group_cols, "best_index"), group_cols).where(
+    # One row per group. Where they are few, they go to the curve, and its rows stay in place.
+    checkpoint_dir(curve.sparkSession)
+    peak = peak.checkpoint()
+    best = peak.select(*group_cols, "best_index")
+    band = curve.join(F.broadcast(best) if best.count() <= BROADCAST_OFFSETS else best, group_cols).where(
         (F.col("position") >= F.col("best_index") - half_width)
         & (F.col("position") < F.col("best_index") + half_width)
     ).groupBy(*group_cols).agg(F.avg("cum_profit").alias("plateau_profit"))

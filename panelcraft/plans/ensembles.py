@@ -26,14 +26,10 @@ def ensemble_search(spark: SparkSession, data_dir: str, members=None) -> DataFra
     """Every non-empty subset of runs, blended by mean score, evaluated on each test month."""
     scored = common.scored_with_labels(spark, data_dir)
     members = list(members) if members else run_names(common.scores(spark, data_dir))
-    subset_list = EN.subsets(members)
     gathered = EN.gather_scores(scored, [C.PERIOD, C.ENTITY, C.CLASS])
-    blended = EN.blend(gathered, subset_list, [C.PERIOD, C.ENTITY, C.CLASS])
-    summary = R.evaluate_runs(blended.select("subset_id", C.PERIOD, C.ENTITY, C.CLASS, "score"), ["subset_id", C.PERIOD])
-    # The subset list is built from the run names (at most 2^16 - 1 entries), not from the rows.
-    info = spark.createDataFrame([(sid, names, len(names)) for sid, names in subset_list],
-                                 "subset_id long, members array<string>, n_members int")
-    return summary.join(info, "subset_id").select(
+    blended = EN.blend(gathered, members, [C.PERIOD, C.ENTITY, C.CLASS])
+    summary = R.evaluate_runs(blended.select("mask", C.PERIOD, C.ENTITY, C.CLASS, "score"), ["mask", C.PERIOD])
+    return summary.join(EN.subset_table(spark, members), "mask").select(
         "subset_id", C.PERIOD, "members", F.col("n_members").cast("int"), "n_scored", "best_index", "best_k",
         "threshold", "max_profit", "plateau_profit")
 
@@ -71,17 +67,17 @@ def ensemble_contact_lists(spark: SparkSession, data_dir: str, k: int = 11500, m
     flagged = ordered_positions(month_scores, [RUN], R.score_order("score")).withColumn(
         "flag", F.when(F.col("position") < k, 1).otherwise(0))
     gathered = EN.gather_scores(flagged, [C.ENTITY], ("score", "flag"))
-    blended = EN.blend(gathered, EN.subsets(members), [C.ENTITY])
+    blended = EN.blend(gathered, members, [C.ENTITY])
     votes = F.aggregate(EN.member_values(F.col("members"), "flag"), F.lit(0), lambda acc, x: acc + x)
     voted = blended.select(
-        "subset_id", C.ENTITY, F.col("score").alias("mean_score"),
+        "mask", C.ENTITY, F.col("score").alias("mean_score"),
         F.when(votes >= F.col("n_members") / 2, 1).otherwise(0).cast("int").alias("vote"),
         F.explode(F.array(F.lit("mean"), F.lit("vote"))).alias("method"),
     )
     key = F.when(F.col("method") == "vote", F.col("vote")).otherwise(F.lit(0))
-    ranked = ordered_positions(voted.withColumn("_key", key), ["subset_id", "method"],
+    ranked = ordered_positions(voted.withColumn("_key", key), ["mask", "method"],
                                [F.col("_key").desc(), F.col("mean_score").desc(), F.col(C.ENTITY).asc()])
-    return ranked.where(F.col("position") < k).select(
+    return ranked.where(F.col("position") < k).join(EN.subset_table(spark, members), "mask").select(
         "subset_id", "method", C.ENTITY, (F.col("position") + 1).alias("rank"), "mean_score", "vote")
 
 

@@ -3,6 +3,7 @@ behaviour packs. Each returns the keys plus its features, one row per customer-m
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from panelcraft.operators import history as H
 from panelcraft.operators import ranking as K
 from panelcraft.operators import rows as RW
 from panelcraft.plans import common
+from panelcraft.session import checkpoint_dir
 from panelcraft.sources.panel import read_table
 
 KEYS = list(C.KEYS)
@@ -123,7 +125,7 @@ def normalize_by_age(spark: SparkSession, data_dir: str, columns=C.MONEY) -> Dat
 
 def event_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     events = read_table(spark, data_dir, "calendar_events")
-    return common.panel(spark, data_dir).select(*KEYS, B.event_flags(events).alias("flags"))
+    return B.with_event_months(common.panel(spark, data_dir).select(*KEYS), events).select(*KEYS, B.event_flags().alias("flags"))
 
 
 def _pack_query(pack: str):
@@ -170,10 +172,23 @@ def behaviour_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_behaviour_features(spark: SparkSession, data_dir: str, target: str) -> None:
-    """Append the behaviour columns to a feature table and write it partitioned by month."""
+    """Add the behaviour columns that the feature table at ``target`` lacks; without a table there, start one.
+
+    Columns and rows that the table has stay as they are.
+    """
     from panelcraft.sources.panel import write_panel
     events = read_table(spark, data_dir, "calendar_events")
-    write_panel(behaviour_table(common.panel(spark, data_dir), events), target)
+    try:
+        table = spark.read.parquet(target)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        write_panel(behaviour_table(common.panel(spark, data_dir), events), target)
+        return
+    new = [c for c in BEHAVIOUR_COLUMNS if c not in table.columns]
+    if new:
+        checkpoint_dir(spark)
+        write_panel(table.join(behaviour_features(spark, data_dir).select(*KEYS, *new), KEYS, "left").checkpoint(), target)
 
 
 # Reference SQL (DuckDB) for the deterministic feature queries.

@@ -9,6 +9,7 @@ from panelcraft import columns as C
 from panelcraft.operators import history as H
 from panelcraft.operators import rows as RW
 from panelcraft.operators.merge import row_hash
+from panelcraft.session import checkpoint_dir
 from panelcraft.sources.panel import read_extract, table_path, write_panel
 
 KEYS = list(C.KEYS)
@@ -49,12 +50,11 @@ def refresh_features_incremental(spark: SparkSession, data_dir: str) -> DataFram
 def refresh_feature_table(spark: SparkSession, table: str, recomputed: DataFrame) -> None:
     """Upsert recomputed rows into a feature table partitioned by month; other rows are kept.
 
-    Only the months holding recomputed rows are rewritten; they are staged next to the
-    table first because a partition cannot be overwritten while it is read.
+    Only the months holding recomputed rows are rewritten; they are pinned in the checkpoint
+    folder first because a partition cannot be overwritten while it is read.
     """
     months = [r[0] for r in recomputed.select(C.PERIOD).distinct().collect()]
     current = spark.read.parquet(table).where(F.col(C.PERIOD).isin(months))
     kept = current.join(recomputed.select(*KEYS), KEYS, "left_anti")
-    staging = f"{table.rstrip('/')}_staging"
-    write_panel(kept.unionByName(recomputed.select(*current.columns)), staging)
-    write_panel(spark.read.parquet(staging), table)
+    checkpoint_dir(spark)
+    write_panel(kept.unionByName(recomputed.select(*current.columns)).checkpoint(), table)

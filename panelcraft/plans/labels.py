@@ -10,6 +10,7 @@ from panelcraft import columns as C
 from panelcraft.operators import labels as L
 from panelcraft.operators import sampling as S
 from panelcraft.plans import common
+from panelcraft.session import checkpoint_dir
 from panelcraft.sources.panel import ORIGIN, read_extract, table_path, write_panel, write_report_csv
 
 LABEL_COLUMNS = [C.ENTITY, C.PERIOD, *C.LABELS]
@@ -50,21 +51,19 @@ def merge_recent_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_recent_extract_job(spark: SparkSession, target: str, changes: DataFrame) -> DataFrame:
     """Upsert ``changes`` into the panel stored at ``target`` (partitioned by month).
 
-    Only months that the changes touch are rewritten (dynamic partition overwrite);
-    the merged months are staged next to the target first, since a partition
-    cannot be overwritten while it is being read. Returns the counts of inserted,
-    replaced and unchanged customer-months.
+    Only months that the changes touch are rewritten. The merged months are pinned in the
+    checkpoint folder first, since a partition cannot be overwritten while it is being read.
+    Returns the counts of inserted, replaced and unchanged customer-months.
     """
     from panelcraft.operators.merge import upsert_counts
+    checkpoint_dir(spark)
     current = spark.read.parquet(target)
     changes = changes.dropDuplicates(list(C.KEYS))
     months = [r[0] for r in changes.select(C.PERIOD).distinct().collect()]
     touched = current.where(F.col(C.PERIOD).isin(months))
-    counts = upsert_counts(touched, changes)
+    counts = upsert_counts(touched, changes).checkpoint()
     merged = changes.unionByName(touched.join(changes.select(*C.KEYS), list(C.KEYS), "left_anti"))
-    staging = f"{target.rstrip('/')}_staging"
-    write_panel(merged.select(*C.SOURCE_COLUMNS), staging)
-    write_panel(spark.read.parquet(staging).select(*C.SOURCE_COLUMNS), target)
+    write_panel(merged.select(*C.SOURCE_COLUMNS).checkpoint(), target)
     return counts
 
 

@@ -19,6 +19,7 @@ DEFAULTS = {
     "spark.sql.codegen.maxFields": "400",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -33,13 +34,15 @@ def build_session(app_name: str = "panelcraft", master: str | None = None, conf:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; jobs that cut lineage write there."""
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: point it at a folder every executor can reach"
-        )
-    spark.sparkContext.setCheckpointDir(path)
+    """The shared folder named by ``spark.checkpoint.dir``; jobs that cut lineage write there.
+
+    Where it is not set, a folder in the session's warehouse serves, which executors share as well.
+    """
+    context = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    path = path or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(path)
     return path.rstrip("/")
 
 

@@ -78,8 +78,8 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def write_panel(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write a panel partitioned by month; with dynamic overwrite only the months present are replaced."""
-    df.write.mode(mode).partitionBy(C.PERIOD).parquet(path)
+    """Write a panel partitioned by month; an overwrite replaces only the months that ``df`` has."""
+    df.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(C.PERIOD).parquet(path)
 
 
 def snapshot_table(df: DataFrame, name: str) -> None:

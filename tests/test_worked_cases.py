@@ -99,20 +99,36 @@ def test_vote_ties_are_positive_and_missing_members_drop(spark):
         [("a", 1, 0.9, 1), ("b", 1, 0.1, 0), ("a", 2, 0.5, 1), ("c", 3, 0.4, 1)],
         "experiment string, numero_de_cliente long, score double, flag int")
     gathered = EN.gather_scores(scores, ["numero_de_cliente"], ("score", "flag"))
-    blended = EN.blend(gathered, [(0, ["a", "b"])], ["numero_de_cliente"])
+    blended = EN.blend(gathered, ["a", "b"], ["numero_de_cliente"]).where("n_members = 2")
     votes = F.aggregate(EN.member_values(F.col("members"), "flag"), F.lit(0), lambda acc, x: acc + x)
     got = blended.select("numero_de_cliente", (votes >= F.col("n_members") / 2).alias("v"), "score").collect()
     assert [(r[0], r[1], r[2]) for r in got] == [(1, True, 0.5)]
 
 
-def test_subset_ids_by_size_then_position():
+def test_subset_ids_by_size_then_position(spark):
     members = [f"m{i}" for i in range(12)]
-    ids = {sid: names for sid, names in EN.subsets(members)}
+    ids = {r["subset_id"]: r["members"] for r in EN.subset_table(spark, members).collect()}
     assert len(ids) == 4095
     assert ids[0] == ["m0"] and ids[11] == ["m11"] and ids[12] == ["m0", "m1"]
     assert ids[492] == ["m1", "m2", "m7", "m11"]
 
 
+def test_seventeen_runs_have_all_their_subsets(spark):
+    runs = [f"r{i}" for i in range(17)]
+    scores = spark.createDataFrame([(r, 7, 0.5) for r in runs], "experiment string, numero_de_cliente long, score double")
+    assert EN.blend(EN.gather_scores(scores, ["numero_de_cliente"]), runs, ["numero_de_cliente"]).count() == 2**17 - 1
+
+
+def test_event_flags_start_with_the_earliest_spelling(spark):
+    from panelcraft.operators.behaviour import event_flags, with_event_months
+    events = spark.createDataFrame([(1, "Cepo", 202001), (2, "CEPO", 201906), (3, "Voto", 202108)],
+                                   "event_id int, event_name string, event_month int")
+    panel = spark.createDataFrame([(201905,), (201906,), (202109,)], "foto_mes int")
+    got = {r[0]: [r[1][k] for k in sorted(r[1])] for r in with_event_months(panel, events).select("foto_mes", event_flags()).collect()}
+    assert got == {201905: [0, 0], 201906: [1, 0], 202109: [1, 1]}
+    assert with_event_months(panel, events.limit(0)).select(event_flags()).first()[0] == {}
+
+
 def test_seed_stability_leaves_out_the_seed_mean(spark):
     from panelcraft.plans.training import seed_stability
     stats = spark.createDataFrame(
