@@ -79,6 +79,32 @@ def profit_summary(curve: DataFrame, group_cols, score: str = "score",
     )
 
 
+def seed_cutoffs(stats: DataFrame, mean_scores: DataFrame, period: str = C.PERIOD) -> DataFrame:
+    """Two contact sizes per month and what each earns: the mean of the seeds' own peaks, rounded down,
+    and the peak of the seed-mean score.
+
+    ``stats`` has best_k by month and seed, with seed = -1 for the seed mean, whose labelled scores are
+    ``mean_scores``. Both profits come from contacting customers in the order of these scores.
+    """
+    own = F.col("seed") != -1
+    checkpoint_dir(stats.sparkSession)
+    cut = stats.groupBy(period).agg(
+        F.transform(F.array_sort(F.collect_list(F.when(own, F.struct("seed", "best_k")))), lambda s: s["best_k"]).alias("seed_best_k"),
+        F.avg(F.when(own, F.col("best_k"))).alias("cutoff_mean"),
+        F.max(F.when(~own, F.col("best_k"))).alias("k_blend"),
+    ).withColumn("k_seed_mean", F.floor("cutoff_mean")).checkpoint()
+    sizes = cut.select(period, "k_seed_mean", "k_blend")
+    curve = profit_curve(mean_scores.withColumn("payoff", payoff()), [period])
+
+    def profit_of(size: str) -> Column:
+        return F.max(F.when(F.col("position") + 1 == F.col(size), F.col("cum_profit"))).cast("double")
+
+    profits = curve.join(F.broadcast(sizes) if sizes.count() <= BROADCAST_OFFSETS else sizes, period).groupBy(period).agg(
+        profit_of("k_seed_mean").alias("profit_seed_mean"), profit_of("k_blend").alias("profit_blend"))
+    return cut.join(profits, period).select(
+        period, "seed_best_k", "cutoff_mean", "k_seed_mean", "k_blend", "profit_seed_mean", "profit_blend")
+
+
 def evaluate_runs(scored: DataFrame, group_cols, score: str = "score", entity: str = C.ENTITY,
                   cls: str = C.CLASS, half_width: int = PLATEAU_HALF_WIDTH) -> DataFrame:
     """Profit summary of labelled scores, one row per group."""

@@ -76,6 +76,11 @@ def tenure_adjusted(value: str = "ctrx_quarter", tenure: str = "cliente_antigued
     return expr.otherwise(F.col(value)).cast("double")
 
 
+def payroll_per_age() -> Column:
+    """Payroll per year of age; null if either is null or the age is 0."""
+    return F.when(F.col("cliente_edad") != 0, F.col("mpayroll") / F.col("cliente_edad")).cast("double")
+
+
 def amount_per_count(m: str, c: str) -> Column:
     """m / c; 0 when the count is 0; null when either is null."""
     return F.when(F.col(c) == 0, F.lit(0.0)).otherwise(F.col(m).cast("double") / F.col(c))

@@ -47,7 +47,7 @@ def row_features(spark: SparkSession, data_dir: str) -> DataFrame:
         *KEYS,
         RW.month_of_year().alias("mes"),
         RW.tenure_adjusted().alias("ctrx_quarter_normalizado"),
-        F.when(F.col("cliente_edad") != 0, F.col("mpayroll") / F.col("cliente_edad")).cast("double").alias("mpayroll_sobre_edad"),
+        RW.payroll_per_age().alias("mpayroll_sobre_edad"),
         ratios.alias("ratios"),
     )
     buckets = K.period_ntile(panel, C.bucket_columns())
@@ -191,6 +191,44 @@ def write_behaviour_features(spark: SparkSession, data_dir: str, target: str) ->
         write_panel(table.join(behaviour_features(spark, data_dir).select(*KEYS, *new), KEYS, "left").checkpoint(), target)
 
 
+PAYROLL, PAYROLL_BUCKET = "mpayroll_sobre_edad", "mpayroll_sobre_edad_percentil"
+DERIVED_COLUMNS = ("ctrx_quarter_normalizado", PAYROLL, PAYROLL_BUCKET)
+DERIVED_HISTORY = {"lags": (1, 2, 3), "features": ("lag", "delta", "slope", "max", "min")}
+
+
+def extend_features(table: DataFrame) -> DataFrame:
+    """Add payroll per year of age, its bucket within the month, and the recent history of DERIVED_COLUMNS.
+
+    ``table`` has the panel's columns and ``ctrx_quarter_normalizado``. Columns that it has already keep
+    their values and are not computed. Histories count the rows of ``table``, across any missing month.
+    """
+    if PAYROLL not in table.columns:
+        table = table.withColumn(PAYROLL, RW.payroll_per_age())
+    if PAYROLL_BUCKET not in table.columns:
+        buckets = K.period_ntile(table, [PAYROLL]).select(*KEYS, F.col("bucket").alias(PAYROLL_BUCKET))
+        table = table.join(buckets, KEYS, "left")
+    return H.add_history(table, DERIVED_COLUMNS, **DERIVED_HISTORY)
+
+
+def extended_features(table: DataFrame) -> DataFrame:
+    """What ``extend_features`` gives each row: the new columns, and the histories as one map."""
+    names = [n for n, _ in H.history_sql(DERIVED_COLUMNS, **DERIVED_HISTORY)]
+    return extend_features(table).select(*KEYS, PAYROLL, PAYROLL_BUCKET, F.create_map(
+        *[x for n in names for x in (F.lit(n), F.col(n))]).alias("features"))
+
+
+def write_extended_features(spark: SparkSession, path: str) -> list[str]:
+    """Extend the feature table at ``path``, partitioned by month, and return the names of the columns added."""
+    from panelcraft.sources.panel import write_panel
+    table = spark.read.parquet(path)
+    extended = extend_features(table)
+    new = [c for c in extended.columns if c not in table.columns]
+    if new:
+        checkpoint_dir(spark)
+        write_panel(extended.checkpoint(), path)
+    return new
+
+
 # Reference SQL (DuckDB) for the deterministic feature queries.
 _PANEL = "WITH " + common.PANEL_SQL
 _W = "OVER (PARTITION BY numero_de_cliente ORDER BY foto_mes)"

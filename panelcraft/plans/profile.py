@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from panelcraft import columns as C
 from panelcraft.operators import profile as PR
 from panelcraft.plans import common
+from panelcraft.plans.training import TRAIN_MONTHS
 from panelcraft.sources.panel import write_report_csv
 
 DEFAULT_VALUE_COLUMNS = ("clase_ternaria", "cliente_vip", "Visa_status", "Master_status", "tmobile_app")
@@ -77,7 +78,34 @@ def approx_distribution_quartiles(spark: SparkSession, data_dir: str) -> DataFra
     return PR.approx_quartiles(common.panel(spark, data_dir), C.NUMERIC_ATTRIBUTES)
 
 
+def column_drift(spark: SparkSession, data_dir: str, baseline=TRAIN_MONTHS) -> DataFrame:
+    """How far each column has moved, in every other month, from its distribution in the training months."""
+    return PR.column_drift(common.panel(spark, data_dir), C.NUMERIC_ATTRIBUTES, baseline)
+
+
 # Reference SQL (DuckDB) for the deterministic profiles.
+COLUMN_DRIFT_SQL = "WITH " + common.PANEL_SQL + """,
+wide AS (SELECT foto_mes, """ + ", ".join(f"{c}::DOUBLE AS {c}" for c in C.NUMERIC_ATTRIBUTES) + """ FROM panel),
+long AS (
+  SELECT foto_mes, column_name, CASE WHEN NOT isnan(v) THEN v END AS x,
+         foto_mes IN (""" + ", ".join(map(str, TRAIN_MONTHS)) + """) AS within
+  FROM wide UNPIVOT INCLUDE NULLS (v FOR column_name IN (""" + ", ".join(C.NUMERIC_ATTRIBUTES) + """))),
+shares AS (SELECT foto_mes, column_name, avg((x IS NULL)::INTEGER) AS null_share FROM long WHERE NOT within GROUP BY ALL),
+before AS (SELECT column_name, avg((x IS NULL)::INTEGER) AS baseline_null_share FROM long WHERE within GROUP BY ALL),
+side AS (SELECT column_name, x, count(*) AS n FROM long WHERE within AND x IS NOT NULL GROUP BY ALL),
+own AS (SELECT foto_mes, column_name, x, count(*) AS n FROM long WHERE NOT within AND x IS NOT NULL GROUP BY ALL),
+grid AS (
+  SELECT s.foto_mes, column_name, v.x, coalesce(side.n, 0) AS n0, coalesce(own.n, 0) AS n1
+  FROM shares s JOIN (SELECT DISTINCT column_name, x FROM long WHERE x IS NOT NULL) v USING (column_name)
+  LEFT JOIN side USING (column_name, x) LEFT JOIN own USING (foto_mes, column_name, x)),
+cdf AS (
+  SELECT foto_mes, column_name, sum(n0) OVER (w ORDER BY x) / nullif(sum(n0) OVER w, 0) AS p0,
+         sum(n1) OVER (w ORDER BY x) / nullif(sum(n1) OVER w, 0) AS p1
+  FROM grid WINDOW w AS (PARTITION BY foto_mes, column_name)),
+ks AS (SELECT foto_mes, column_name, max(abs(p0 - p1)) AS ks FROM cdf GROUP BY ALL)
+SELECT foto_mes, column_name, ks::DOUBLE AS ks, null_share, baseline_null_share
+FROM shares LEFT JOIN before USING (column_name) LEFT JOIN ks USING (foto_mes, column_name)"""
+
 HISTORY_LENGTH_SQL = "WITH " + common.PANEL_SQL + """
 SELECT numero_de_cliente, count(*)::BIGINT AS n_rows FROM panel GROUP BY numero_de_cliente HAVING count(*) > 12"""
 
