@@ -39,8 +39,8 @@ def test_merge_rewrites_only_changed_months_and_counts(spark, small_dir, scratch
 
 
 def test_tree_parameters_reach_the_learner_unchanged():
-    p = M.translate_params({"max_depth": 12, "subsample": 0.01, "colsample_bytree": 0.02})
-    assert (p["maxDepth"], p["subsamplingRate"], p["featureSubsetStrategy"]) == (12, 0.01, "0.02")
+    p = M.translate_params({"max_depth": 12, "subsample": 0.01, "colsample_bytree": 0.02, "max_bin": 15.0})
+    assert (p["maxDepth"], p["subsamplingRate"], p["featureSubsetStrategy"], p["maxBins"]) == (12, 0.01, "0.02", 15)
 
 
 def test_a_gain_after_patience_has_run_out_does_not_count(spark):
