@@ -13,6 +13,7 @@ from __future__ import annotations
 import html
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,8 +37,9 @@ INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img
                    "strike strong sub sup time tt u var wbr".split())
 CLOSES_P = frozenset("address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr "
                      "main menu nav ol p pre section table ul".split())
-# Parts that are not the article whatever the model says, and parts whose markup names the article.
-NEVER = frozenset("head form button footer nav".split())
+# Tags of parts that are not the article, unless they are around it.
+ASIDE_TAGS = frozenset("head form button footer nav".split())
+# Words by which markup names the article, and words for other parts.
 ARTICLE = frozenset(("article", "main"))
 BOILERPLATE = frozenset("nav footer aside header form menu ad ads advert".split())
 MARKUP = re.compile(
@@ -47,14 +49,20 @@ NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]
 NAME_WORD = re.compile(r"[a-z]+")
 
 
-def blocks(page: str | None) -> list[tuple[str, tuple[str, ...]]]:
-    """Each block's text, with white space folded and character references decoded, and its path words."""
+Path = tuple[tuple[str, ...], ...]
+
+
+def blocks(page: str | None) -> list[tuple[str, Path]]:
+    """Each block's text, with white space folded and character references decoded, and the elements around it.
+
+    An element is its tag, followed by the words of its class, id and role.
+    """
     page, out, text, path, at = page or "", [], [], [], 0
 
     def close() -> None:
         joined = " ".join(html.unescape("".join(text)).split())
         if joined:
-            out.append((joined, tuple(w for _, words in path for w in words)))
+            out.append((joined, tuple(words for _, words in path)))
         text.clear()
 
     for m in MARKUP.finditer(page):
@@ -99,19 +107,38 @@ def _weights(rows: np.ndarray) -> np.ndarray:
 
 
 class BlockReader:
-    """Turns blocks into index lists of an embedding table: path words, text words, and length and link marks."""
+    """Turns a page's blocks into index lists of an embedding table: path words, text words, and length and link marks.
+
+    The words of elements around over half of the text have rows of their own: "nav" in the class of
+    the page's body says something else than on a list of links.
+    """
 
     def __init__(self):
         self.known: dict[tuple, list[int]] = {}
 
-    def __call__(self, text: str, path: tuple[str, ...]) -> list[int]:
-        if path not in self.known:
+    def __call__(self, page: list[tuple[str, Path]]) -> list[list[int]]:
+        sizes, inside = Counter(), Counter()
+        for text, path in page:
+            sizes[path] += len(text)
+        for path, n in sizes.items():
+            for i in range(1, len(path)):
+                inside[path[:i]] += n
+        half = sizes.total() / 2
+        wide = {path: sum(inside[path[:i]] > half for i in range(1, len(path))) for path in sizes}
+        return [self._path(path, wide[path]) + self._text(text) for text, path in page]
+
+    def _path(self, path: Path, wide: int) -> list[int]:
+        if (path, wide) not in self.known:
             if len(self.known) > 50_000:
                 self.known.clear()
-            self.known[path] = [_path_bucket(w) for w in sorted(set(path))] + [_path_bucket(f"last {path[-1] if path else ''}")]
+            words = {f"around {w}" for e in path[:wide] for w in e} | {w for e in path[wide:] for w in e}
+            last = f"last {path[-1][-1] if path else ''}"
+            self.known[path, wide] = [_path_bucket(w) for w in [*sorted(words), last]]
+        return self.known[path, wide]
+
+    def _text(self, text: str) -> list[int]:
         words = text[:200].lower().split()[:12]
-        size = _path_bucket(f"size {min(len(text).bit_length(), 12)}")
-        return self.known[path] + [size] + [_word_bucket(w) for w in dict.fromkeys(words)]
+        return [_path_bucket(f"size {min(len(text).bit_length(), 12)}")] + [_word_bucket(w) for w in dict.fromkeys(words)]
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -223,6 +250,11 @@ PARTS = {
 LEAVES = {"article": "p p p p h2 li blockquote td pre", "menu": "li li a", "side": "p div li h3", "notice": "p div button",
           "comments": "p div li h3", "form": "label div p", "footer": "p div li"}
 
+# Elements around a whole page. Their names often speak of parts that the page has somewhere.
+WRAPPERS = ["div wrapper", "div container page", "div id root", "form", "form aspnet form", "div site", "div layout"]
+WRAPPER_WORDS = ("nav menu header footer sidebar form comments ad widget notice fixed has with no page site sticky main content "
+                 "navbar aside banner search login social").split()
+
 
 def invented_pages(article: list[list[str]], other: list[str], count: int, seed: int = 0) -> Iterator[tuple[list, list[bool]]]:
     """Block sequences with known labels: real texts in wrappers that sites use, in the order of real pages."""
@@ -233,13 +265,19 @@ def invented_pages(article: list[list[str]], other: list[str], count: int, seed:
 
     for _ in range(count):
         texts, page, truth = pick(article), [], []
-        outer = ("html", "body", *pick([(), (), ("div", "wrapper"), ("div", "container", "page"), ("div", "id", "root")]))
+        around = [["body"], *(pick(WRAPPERS).split() for _ in range(int(rng.integers(0, 3))))]
+        for element in around:
+            if rng.random() < 0.3:
+                element += [pick(WRAPPER_WORDS) for _ in range(int(rng.integers(1, 5)))]
+        outer = (("html",), *map(tuple, around))
         kinds = [k for k in ("menu", "notice", "side") if rng.random() < 0.6] + ["article"]
         kinds += [k for k in ("side", "comments", "form", "notice", "footer") if rng.random() < 0.5]
         for kind in kinds:
-            wrapper = tuple(pick(PARTS[kind]).split())
+            wrapper = (tuple(pick(PARTS[kind]).split()),)
             if kind != "article" and rng.random() < 0.15:
-                wrapper = (*pick(PARTS["article"]).split(), *wrapper)
+                wrapper = (tuple(pick(PARTS["article"]).split()), *wrapper)
+            # Notices, menus and footers may stand outside of the page's wrappers.
+            above = outer[:2] if kind in ("notice", "menu", "footer") and rng.random() < 0.2 else outer
             if kind == "article":
                 some = [(t, "h1" if not i else pick(LEAVES[kind].split())) for i, t in enumerate(texts[:40])]
             else:
@@ -248,34 +286,61 @@ def invented_pages(article: list[list[str]], other: list[str], count: int, seed:
                 leaf = pick(LEAVES[kind].split())
                 some = [(pick(pool), leaf) for _ in range(int(rng.integers(1, 7)))]
             for text, leaf in some:
-                page.append((text, (*outer, *wrapper, leaf)))
+                page.append((text, (*above, *wrapper, (leaf,))))
                 truth.append(kind == "article")
                 if kind == "article" and rng.random() < 0.08:
                     # Sites put adverts, links and notices between paragraphs.
                     inner = pick(("side", "side", "notice", "form", "comments"))
                     page.append((pick(pick(article) if rng.random() < 0.5 else other),
-                                 (*outer, *wrapper, *pick(PARTS[inner]).split(), *pick(((), (pick(LEAVES[inner].split()),))))))
+                                 (*above, *wrapper, tuple(pick(PARTS[inner]).split()), *pick(((), ((pick(LEAVES[inner].split()),),))))))
                     truth.append(False)
         yield page, truth
 
 
+def marked_parts(page: str | None) -> tuple[list[str], list[str]]:
+    """The texts that a page's markup calls its article, and those that it calls something else."""
+    found, around, article, other = blocks(page), set(), [], []
+    for _, path in found:
+        first = next((i for i, element in enumerate(path) if ARTICLE & set(element)), 0)
+        around |= {path[:i] for i in range(1, first + 1)}
+    for text, path in found:
+        # Around an article, class words and forms speak of the page, not of a part.
+        words = {w for i, e in enumerate(path) for w in ({e[0]} - {"form"} if path[: i + 1] in around else e)}
+        if BOILERPLATE & words:
+            other.append(text)
+        elif ARTICLE & {w for element in path for w in element}:
+            article.append(text)
+    return article, other
+
+
 def learn(pages: DataFrame, page_id: str = "page_id", html_col: str = "html", sample_pages: int = SAMPLE_PAGES) -> Labeller | None:
     """Train on about ``sample_pages`` pages, drawn by a hash of the id. None if no page marks its article."""
     drawn = F.pmod(F.xxhash64(page_id), F.lit(1 << 30)) < int(min(sample_pages / max(pages.count(), 1), 1) * (1 << 30))
     article, other = [], []
     for (page,) in pages.where(drawn & F.col(html_col).isNotNull() & (F.length(html_col) < 200_000)).orderBy(page_id).select(html_col).collect():
-        found = blocks(page)
-        own = [t for t, p in found if ARTICLE & set(p) and not BOILERPLATE & set(p)]
+        own, rest = marked_parts(page)
         article += [own] if own else []
-        other += [t for t, p in found if BOILERPLATE & set(p)]
+        other += rest
     if not article:
         return None
     reader, model = BlockReader(), Labeller()
     made = list(invented_pages(article, other or ["menu"], TRAINING_PAGES))
-    model.train([[reader(*b) for b in page] for page, _ in made], [t for _, t in made])
+    model.train([reader(page) for page, _ in made], [t for _, t in made])
     return model
 
 
+def without_asides(found: list[tuple[int, str, Path]]) -> list[tuple[int, str]]:
+    """The blocks that are not in a menu, form or footer by tag. One that holds over half of the text is around the article."""
+    inside = Counter()
+    for _, text, path in found:
+        for i, element in enumerate(path):
+            if element[0] in ASIDE_TAGS:
+                inside[path[: i + 1]] += len(text)
+    half = sum(len(text) for _, text, _ in found) / 2
+    small = {path for path, size in inside.items() if size <= half}
+    return [(n, text) for n, text, path in found if not any(path[:i] in small for i in range(1, len(path) + 1))]
+
+
 def main_text(page: str | None, model: Labeller | None, reader: BlockReader) -> str:
     return next(iter(main_texts([page], model, reader)))
 
@@ -283,16 +348,17 @@ def main_text(page: str | None, model: Labeller | None, reader: BlockReader) ->
 def main_texts(pages: list[str | None], model: Labeller | None, reader: BlockReader) -> list[str]:
     """The article's blocks of each page, joined by an empty line. Very long pages are read in segments of blocks."""
     found = [blocks(p) for p in pages]
+    read = [reader(f) for f in found]
     parts = [(j, a) for j, f in enumerate(found) for a in range(0, len(f), SEGMENT)]
     parts.sort(key=lambda x: len(found[x[0]]))  # pages of like length share a batch
-    kept: list[list[tuple[int, str]]] = [[] for _ in pages]
+    kept: list[list[tuple[int, str, Path]]] = [[] for _ in pages]
     for i in range(0, len(parts) if model else 0, BATCH):
         group = parts[i: i + BATCH]
         some = [found[j][a: a + SEGMENT] for j, a in group]
-        chance = model.chances([[reader(*b) for b in s] for s in some])
+        chance = model.chances([read[j][a: a + SEGMENT] for j, a in group])
         for k, (j, a) in enumerate(group):
-            kept[j] += [(a + n, t) for n, (t, p) in enumerate(some[k]) if chance[n, k] >= 0.5 and not NEVER & set(p)]
-    return ["\n\n".join(t for _, t in sorted(k, key=lambda x: x[0])) for k in kept]
+            kept[j] += [(a + n, *b) for n, b in enumerate(some[k]) if chance[n, k] >= 0.5]
+    return ["\n\n".join(t for _, t in sorted(without_asides(k), key=lambda x: x[0])) for k in kept]
 
 
 def extract(pages: DataFrame, model: Labeller | None, html_col: str = "html", keep=("page_id", "url")) -> DataFrame:

@@ -190,6 +190,10 @@ def test_article_of_pages_in_unseen_layouts(spark):
     page = ("<div class='menu'><a>Home</a></div><div class='post-content'><h1>A &amp; B</h1><p>One  <b>two</b>\nthree</p></div>"
             "<div id='comments'><p>I like it</p></div><script>x('<p>no</p>')</script>")
     assert html_text.main_text(page, model, html_text.BlockReader()) == "A & B\n\nOne two three"
+    # Wrappers around the whole page whose names speak of its parts.
+    for start, end in (("<body class='fixed-nav'>", ""), ("<body><div class='site has-footer'>", "</div>"), ("<body><form id='f'>", "</form>")):
+        wrapped = pages[5][2].replace("<body>", start) + end
+        assert html_text.main_text(wrapped, model, html_text.BlockReader()) == got[5]
 
 
 def test_empty_tables(spark, empty):
