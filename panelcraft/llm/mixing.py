@@ -6,8 +6,8 @@ document's size plus its group's mean size. The solution is an exponential tilt:
 size s has the rate exp(m * s / (s + mean)), at most ``max_copies``, with one multiplier m per group.
 The multipliers solve the convex dual problem by Newton steps, kept inside a shrinking bracket. As
 a rate depends on group and size alone, the steps run over a table of how many documents have each
-size. Rates become whole copies in small blocks, from large documents to small ones, passing each
-rounding error on to the next document.
+size. The same table tells how many documents of each size get a copy more than their rate rounded
+down: it is read from large sizes to small ones, and each rounding error is passed on to the next size.
 """
 
 from __future__ import annotations
@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from panelcraft.llm.common import pin, small
 from panelcraft.operators.ordering import ordered_positions
 
-BLOCK_DOCS = 400
 TOLERANCE = 1e-6
 
 
@@ -82,42 +81,49 @@ def balance(sizes: DataFrame, targets: DataFrame, max_copies: float = 3.0, max_r
     return state.select("_grp", "m", "mean")
 
 
-def whole_copies(rates: list[float], sizes: list[int]) -> list[int]:
-    """Each rate rounded down or up so that the copies' total size follows the rates' total size."""
-    carry, copies = 0.0, []
-    for rate, size in zip(rates, sizes):
-        low = math.floor(rate + 1e-9)
-        short = carry + (rate - low) * size
-        up = int(rate - low > 1e-9 and short > size / 2)
-        copies.append(low + up)
+def rounded_up(rates: list[float], sizes: list[int], docs: list[int]) -> list[int]:
+    """How many documents of each size have their rate rounded up, so that the copies' total size follows the rates'."""
+    carry, ups = 0.0, []
+    for rate, size, count in zip(rates, sizes, docs):
+        part = rate - math.floor(rate + 1e-9)
+        short = carry + max(part, 0.0) * size * count
+        up = min(max(math.ceil(short / size - 0.5), 0), count) if part > 1e-9 else 0
+        ups.append(up)
         carry = short - up * size
-    return copies
+    return ups
 
 
 def mix(docs: DataFrame, targets: DataFrame, group: str = "source", size: str = "size", doc_id: str = "doc_id",
-        max_copies: float = 3.0) -> DataFrame:
+        max_copies: float = 3.0, order: str = "doc_id") -> DataFrame:
     """One row per input row: ``doc_id``, ``grp``, ``size``, ``grp_size``, ``target``, ``rate``, ``copies``.
 
     ``docs`` should be pinned: it is read several times. ``targets`` has ``grp``, ``grp_size`` and
     ``target``, at most ``max_copies`` times ``grp_size``. A null group is a group. Documents of size 0,
-    and those of groups without a target, get rate and copies 0. An empty table gives an empty result.
+    and those of groups without a target, get rate and copies 0. A hash of ``order``, the id or a field of
+    it, decides which documents of one size get a copy more. An empty table gives an empty result.
     """
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(group).alias("grp"), F.col(size).cast("long").alias("size"))
     sizes = pin(docs.where("size > 0").groupBy("grp", "size").agg(F.count(F.lit(1)).alias("docs")))
-    counts = sizes.groupBy(F.col("grp").alias("_c")).agg(F.sum("docs").alias("_docs"))
-    state = balance(sizes, targets, max_copies).join(counts, F.col("_grp").eqNullSafe(F.col("_c")), "left")
-    plan = pin(targets.join(state, F.col("grp").eqNullSafe(F.col("_grp")), "left").select(
-        F.col("grp").alias("_g"), "grp_size", "target", "m", "mean", F.ceil(F.col("_docs") / BLOCK_DOCS).alias("_blocks")))
-    rate = F.when((F.col("size") > 0) & F.col("m").isNotNull(), _rate(F.col("m"), F.col("size"), F.col("mean"), max_copies))
-    rated = docs.join(small(plan), F.col("grp").eqNullSafe(F.col("_g")), "left").select(
-        "doc_id", "grp", "size", "grp_size", "target", F.coalesce(rate, F.lit(0.0)).alias("rate"),
-        F.pmod(F.xxhash64("doc_id"), F.coalesce("_blocks", F.lit(1))).alias("_block"))
-
-    def round_block(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["size", "doc_id"], ascending=False, kind="stable")
-        return pdf.assign(copies=whole_copies(pdf["rate"].tolist(), pdf["size"].tolist())).drop(columns="_block")
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
+    state = balance(sizes, targets, max_copies)
+    plan = pin(targets.join(state, F.col("grp").eqNullSafe(F.col("_grp"))).select(F.col("grp").alias("_g"), "m", "mean"))
+    rated = sizes.join(small(plan), F.col("grp").eqNullSafe(F.col("_g"))).select(
+        "grp", "size", "docs", _rate(F.col("m"), F.col("size"), F.col("mean"), max_copies).alias("rate"))
+
+    def round_group(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("size", ascending=False)
+        return pdf.assign(up=rounded_up(pdf["rate"].tolist(), pdf["size"].tolist(), pdf["docs"].tolist()))
+
     name = docs.schema["grp"].dataType.simpleString()
-    return rated.groupBy("grp", "_block").applyInPandas(
-        round_block, f"doc_id {kind}, grp {name}, size long, grp_size long, target double, rate double, copies long")
+    # A group has few distinct sizes: their sum is at most the group's size.
+    rounded = pin(rated.groupBy("grp").applyInPandas(round_group, f"grp {name}, size long, docs long, rate double, up long").select(
+        F.col("grp").alias("_g"), F.col("size").alias("_s"), "rate", "up"))
+    # The positions are joined by key, which null groups need a value for.
+    keyed = docs.select("*", F.xxhash64("grp", F.col("grp").isNull()).alias("_key"), F.xxhash64(order).alias("_order"),
+                        F.monotonically_increasing_id().alias("_row"))
+    placed = ordered_positions(keyed, ["_key", "size"], ["_order", "_row"], position_col="_place")
+    totals = targets.select(F.col("grp").alias("_t"), "grp_size", "target")
+    same = F.col("grp").eqNullSafe(F.col("_g")) & (F.col("size") == F.col("_s"))
+    copies = F.floor(F.col("rate") + 1e-9) + (F.col("_place") < F.col("up")).cast("long")
+    return placed.join(small(rounded), same, "left").join(small(totals), F.col("grp").eqNullSafe(F.col("_t")), "left").select(
+        "doc_id", "grp", "size", "grp_size", "target", F.coalesce("rate", F.lit(0.0)).alias("rate"),
+        F.coalesce(copies, F.lit(0)).cast("long").alias("copies"))

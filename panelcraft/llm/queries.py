@@ -21,10 +21,10 @@ def text_sizes(docs: DataFrame) -> DataFrame:
     return pin(docs.select("doc_id", "source", size.alias("size")))
 
 
-def source_mix(sizes: DataFrame) -> DataFrame:
+def source_mix(sizes: DataFrame, order: str = "doc_id") -> DataFrame:
     """Copies of each document so that the sources' shares follow their weights; see ``mixing``."""
     groups = sizes.groupBy(F.col("source").alias("grp")).agg(F.sum("size").alias("grp_size"))
-    return mixing.mix(sizes, pin(mixing.weighted_targets(groups)))
+    return mixing.mix(sizes, pin(mixing.weighted_targets(groups)), order=order)
 
 
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:

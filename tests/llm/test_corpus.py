@@ -196,6 +196,15 @@ def test_article_of_pages_in_unseen_layouts(spark):
         assert html_text.main_text(wrapped, model, html_text.BlockReader()) == got[5]
 
 
+def test_mix_meets_targets_with_a_few_very_long_texts(spark):
+    for long, size, share in ((20, 500_000, 0.4), (20, 500_000, 1.4), (40, 200_000, 0.6)):
+        docs = pin(spark.range(40_000).selectExpr("id AS doc_id", "'s' AS source", f"IF(id < {long}, {size}, 100 + id % 400) AS size"))
+        total = docs.agg(F.sum("size")).first()[0]
+        targets = spark.createDataFrame([("s", total, share * total)], "grp string, grp_size long, target double")
+        taken = mixing.mix(docs, targets).agg(F.sum(F.col("copies") * F.col("size"))).first()[0]
+        assert taken == pytest.approx(share * total, rel=1e-3)
+
+
 def test_empty_tables(spark, empty):
     assert exact_dedup.exact_duplicates(empty).count() == 0
     assert simhash.near_duplicates(empty).count() == 0
