@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcraft.llm import exact_dedup, language_id, packing, simhash
@@ -18,11 +18,22 @@ from panelcraft.llm.queries import source_mix, text_sizes, tokenizer
 from panelcraft.session import checkpoint_dir
 
 
-def _keep(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents with an id in ``ids``; of rows that repeat an id, one."""
-    chosen = ids.select(F.col("doc_id").alias("_id")).distinct()
-    first = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
-    return docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("_id"))).withColumn("_n", first).where("_n = 1").select(docs.columns)
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Add ``_key``, which no two rows share and which stays the same whenever the rows are read: their place in their file.
+
+    Rows that do not come straight from files are written to the shared checkpoint folder first.
+    """
+    if docs._jdf.queryExecution().analyzed().getClass().getSimpleName() != "LogicalRelation":
+        folder = f"{checkpoint_dir(docs.sparkSession)}/keyed-{uuid.uuid4().hex}"
+        docs.write.parquet(folder)
+        docs = docs.sparkSession.read.schema(docs.schema).parquet(folder)
+    place = F.lpad(F.hex("_metadata.row_index"), 16, "0")
+    return docs.select("*", F.unhex(F.concat(F.md5("_metadata.file_path"), place)).alias("_key"))
+
+
+def _with_id(keyed: DataFrame, *order) -> DataFrame:
+    """The rows with an id of their own, which sorts by ``order`` first."""
+    return keyed.withColumn("doc_id", F.struct(*order, "_key"))
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -33,18 +44,24 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def without_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one of the documents with equal texts, the one with the largest id."""
-    return _keep(docs, exact_dedup.exact_duplicates(docs).where("kept"))
+    keyed = _keyed(docs)
+    kept = exact_dedup.exact_duplicates(_with_id(keyed, "doc_id")).where("kept").select("doc_id._key")
+    return keyed.join(kept, "_key", "left_semi").select(docs.columns)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each near-duplicate group, the one with the smallest id."""
-    return _keep(docs, simhash.near_duplicates(docs).where("doc_id <=> component_id"))
+    keyed = _keyed(docs)
+    found = simhash.near_duplicates(_with_id(keyed, F.col("doc_id").isNull().alias("_none"), "doc_id"))
+    return keyed.join(found.where("doc_id = component_id").select("doc_id._key"), "_key", "left_semi").select(docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or drop documents so that the sources reach their target shares."""
-    copies = pin(source_mix(text_sizes(docs)).where("copies > 0").select(F.col("doc_id").alias("_id"), "copies"))
-    return docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_id"))).withColumn(
+    keyed = _keyed(docs)
+    sizes = text_sizes(_with_id(keyed, "doc_id"))
+    copies = pin(source_mix(sizes, order="doc_id.doc_id").where("copies > 0").select("doc_id._key", "copies"))
+    return keyed.join(copies, "_key").withColumn(
         "_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(docs.columns)
 
 

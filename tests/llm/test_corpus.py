@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from panelcraft.llm import (exact_dedup, html_text, language_id, licenses, mixing, packing, personal_data, quality_model,
                             quality_rules, simhash)
 from panelcraft.llm.common import pin
@@ -205,6 +206,17 @@ def test_mix_meets_targets_with_a_few_very_long_texts(spark):
         assert taken == pytest.approx(share * total, rel=1e-3)
 
 
+def test_corpus_stages_keep_texts_that_share_an_id(spark, scratch_dir):
+    texts = [_prose(i, 80) for i in range(12)]
+    rows = [(None if i % 3 else 7, t, "xx", "s") for i, t in enumerate([*texts, *texts[:4]])]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    frame.write.parquet(f"{scratch_dir}/docs")
+    for docs in (frame, spark.read.parquet(f"{scratch_dir}/docs")):
+        for stage in (corpus_pipeline.without_copies, corpus_pipeline.without_near_copies):
+            assert sorted(r["text"] for r in stage(spark, docs, "").collect()) == sorted(texts)
+        assert sorted(r["text"] for r in corpus_pipeline.mixed(spark, docs, "").collect()) == sorted([*texts, *texts[:4]])
+
+
 def test_empty_tables(spark, empty):
     assert exact_dedup.exact_duplicates(empty).count() == 0
     assert simhash.near_duplicates(empty).count() == 0
