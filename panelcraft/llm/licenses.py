@@ -4,7 +4,8 @@ Every run of three words of a license template is hashed, and of each few neighb
 smallest is kept, as a fingerprint in an inverted index. Texts are fingerprinted alike, so a shared
 passage of GRAM + WINDOW - 1 words always shares a fingerprint. Where a text meets the index, its
 words are aligned with the template's in a narrow band around the meeting point; the alignment
-tells how much of the template is there and where it stands.
+tells how much of the template is there and where it stands. It ends where the template starts
+anew, so notices that follow each other closely are told apart.
 """
 
 from __future__ import annotations
@@ -24,6 +25,11 @@ COVERAGE = 0.8
 WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
+BSD_CONDITIONS = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+    "conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+    "following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and "
+    "the following disclaimer in the documentation and/or other materials provided with the distribution.")
 # Notices by SPDX identifier, as their authors ask to have them put in files, and common short forms.
 TEMPLATES = [
     ("MIT", "Released under the MIT License."),
@@ -40,6 +46,17 @@ TEMPLATES = [
     ("GPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
                          "General Public License as published by the Free Software Foundation, either version 3 of the License, "
                          "or (at your option) any later version."),
+    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
+    ("AGPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+                          "Affero General Public License as published by the Free Software Foundation, either version 3 of the "
+                          "License, or (at your option) any later version."),
+    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    ("LGPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+                          "Lesser General Public License as published by the Free Software Foundation, either version 3 of the "
+                          "License, or (at your option) any later version."),
+    ("LGPL-3.0-or-later", "This library is free software: you can redistribute it and/or modify it under the terms of the GNU "
+                          "Lesser General Public License as published by the Free Software Foundation, either version 3 of the "
+                          "License, or (at your option) any later version."),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
     ("GPL-2.0-or-later", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU "
                          "General Public License as published by the Free Software Foundation; either version 2 of the License, "
@@ -51,6 +68,9 @@ TEMPLATES = [
                 "not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
                      "that the following conditions are met:"),
+    ("BSD-2-Clause", BSD_CONDITIONS),
+    ("BSD-3-Clause", BSD_CONDITIONS + " 3. Neither the name of the copyright holder nor the names of its contributors may be used to "
+                     "endorse or promote products derived from this software without specific prior written permission."),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
             "granted, provided that the above copyright notice and this permission notice appear in all copies."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
@@ -98,14 +118,14 @@ class TemplateIndex:
         words = [m[0].lower() for m in found]
         prints, starts = winnow(word_hashes(words))
         met = np.isin(prints, self.prints)
-        tried, matches = set(), []
+        meetings: dict[int, list[tuple[int, list[int]]]] = defaultdict(list)
         for h, at in zip(prints[met].tolist(), starts[met].tolist()):
+            here = defaultdict(list)
             for k, place in self.places[h]:
-                if not any((k, at - place + d) in tried for d in range(-BAND, BAND + 1)):
-                    tried.add((k, at - place))
-                    covered, first, last = align(self.words[k], words, at - place)
-                    if covered >= COVERAGE * len(self.words[k]):
-                        matches.append((covered, k, first, last))
+                here[k].append(place)
+            for k, places in here.items():
+                meetings[k].append((at, places))
+        matches = [m for k, met_at in meetings.items() for m in self._notices(k, words, met_at)]
         taken: list[tuple[int, int, tuple]] = []
         for covered, k, first, last in sorted(matches, key=lambda m: (-m[0], -m[0] / len(self.words[m[1]]), m[1:])):
             if all(last < a or first > b for a, b, _ in taken):
@@ -113,9 +133,33 @@ class TemplateIndex:
                 taken.append((first, last, (self.names[k], share, found[first].start(), found[last].end())))
         return [m for _, _, m in sorted(taken, key=lambda m: m[0])]
 
-
-def align(template: list[str], words: list[str], shift: int) -> tuple[int, int, int]:
-    """Most template words in order in the text within BAND of the diagonal ``shift``, and the span they take.
+    def _notices(self, k: int, words: list[str], meetings: list[tuple[int, list[int]]]) -> Iterator[tuple[int, int, int, int]]:
+        """Covered words, template, first and last word of each notice by template ``k``, from left to right."""
+        template = self.words[k]
+        # Where the template starts anew: the next meeting point that is no further on in the template.
+        ends, end = [], len(words)
+        for (at, places), after in zip(reversed(meetings), [None, *reversed(meetings)]):
+            if after and max(after[1]) <= min(places):
+                end = max(after[0] - min(after[1]), at + GRAM)
+            ends.append(end)
+        free, tried = 0, set()
+        for (at, places), end in zip(meetings, reversed(ends)):
+            for place in places:
+                shift = at - place
+                if at < free or (shift, free, end) in tried:
+                    continue
+                tried.add((shift, free, end))
+                near = set(words[max(shift - BAND, free): min(shift + len(template) + BAND, end)])
+                if sum(w in near for w in template) < COVERAGE * len(template):
+                    continue
+                covered, first, last = align(template, words, shift, free, end)
+                if covered >= COVERAGE * len(template):
+                    yield covered, k, first, last
+                    free = last + 1
+
+
+def align(template: list[str], words: list[str], shift: int, start: int, end: int) -> tuple[int, int, int]:
+    """Most template words in order in ``words[start:end]`` within BAND of the diagonal ``shift``, and the span they take.
 
     Of alignments with as many matches, the one with the shortest span counts.
     """
@@ -126,7 +170,7 @@ def align(template: list[str], words: list[str], shift: int) -> tuple[int, int,
             j = i + shift + d
             # Skip a template word (the diagonal above held the same text word), or a text word (one diagonal back).
             options = [best.get(d + 1, (0, 0, -1, -1)), new.get(d - 1, (0, 0, -1, -1))]
-            if 0 <= j < len(words) and words[j] == word:
+            if start <= j < end and words[j] == word:
                 matches, _, first, _ = best[d]
                 first = j if first < 0 else first
                 options.append((matches + 1, first - j, first, j))

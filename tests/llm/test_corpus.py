@@ -217,6 +217,16 @@ def test_corpus_stages_keep_texts_that_share_an_id(spark, scratch_dir):
         assert sorted(r["text"] for r in corpus_pipeline.mixed(spark, docs, "").collect()) == sorted([*texts, *texts[:4]])
 
 
+def test_license_notices_in_a_list():
+    for gap in ("", "and b.js ", "x y z "):
+        text = " ".join(f"{gap}{n}.js Released under the MIT License." for n in "abcdef")
+        found = licenses.TemplateIndex().scan(text)
+        assert [text[a:b] for _, _, a, b in found] == ["Released under the MIT License"] * 6
+    for name, notice in licenses.TEMPLATES:
+        assert [m[:2] for m in licenses.TemplateIndex().scan(f"Some words. {notice} More words.")] == [(name, 1.0)]
+    assert {"AGPL-3.0-or-later", "LGPL-3.0-or-later", "BSD-2-Clause"} <= {n for n, _ in licenses.TEMPLATES}
+
+
 def test_empty_tables(spark, empty):
     assert exact_dedup.exact_duplicates(empty).count() == 0
     assert simhash.near_duplicates(empty).count() == 0
