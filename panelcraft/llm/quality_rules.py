@@ -3,8 +3,9 @@
 Each text gets counts that simple rules use. The counts become a vector of five roughly symmetric
 figures. For every language and source the minimum covariance determinant of these vectors is
 estimated: from robust starting values, a few steps keep the three quarters of the texts that lie
-nearest and recompute their mean and covariance. Each step is one aggregation over all texts. Texts
-whose Mahalanobis distance is beyond the cut are outliers.
+nearest and recompute their mean and covariance. Each step is one aggregation over all texts. A small
+group says little about its spread, so its covariance is blended with the one within all groups, the
+more the smaller it is. Texts whose Mahalanobis distance is beyond the cut are outliers.
 """
 
 from __future__ import annotations
@@ -25,7 +26,8 @@ FIGURES = 5
 FLOOR = (0.5, 0.5, 0.5, 0.1, 0.1)
 STEPS = 5
 NEAREST = 0.75
-MIN_DOCS = 100
+# The covariance within all groups counts as much as this many texts of the group.
+SHARED_DOCS = 100
 # With five degrees of freedom, the chi-square median, and a cut that about one in a billion exceeds.
 MIDDLE = 4.351
 CUT = 50.0
@@ -84,7 +86,10 @@ def _distance() -> Column:
 
 
 def _estimate(moments: DataFrame, groups: list[str]) -> DataFrame:
-    """Centre and precision of each group from the sums of its nearest texts, taken around the old centre."""
+    """Centre and precision of each group from the sums of its nearest texts, taken around the old centre. Pin ``moments``."""
+    within = moments.agg(F.sum("_n"), *[F.sum(F.col(f"_q{k}") - F.col(f"_s{i}") * F.col(f"_s{j}") / F.col("_n"))
+                                        for k, (i, j) in enumerate(PAIRS)]).first()
+    shared = [(x or 0.0) / (within[0] or 1) for x in within[1:]]
     kinds = [f"{f.name} {f.dataType.simpleString()}" for f in moments.schema if f.name in [*groups, "docs"]]
     kinds += [f"m{i} double" for i in range(FIGURES)] + [f"p{k} double" for k in range(len(PAIRS))]
 
@@ -94,7 +99,8 @@ def _estimate(moments: DataFrame, groups: list[str]) -> DataFrame:
             shift = pdf[[f"_s{i}" for i in range(FIGURES)]].to_numpy(float) / n
             cov = np.empty((len(pdf), FIGURES, FIGURES))
             for k, (i, j) in enumerate(PAIRS):
-                cov[:, i, j] = cov[:, j, i] = pdf[f"_q{k}"].to_numpy(float) / n[:, 0] - shift[:, i] * shift[:, j]
+                own = pdf[f"_q{k}"].to_numpy(float) - n[:, 0] * shift[:, i] * shift[:, j]
+                cov[:, i, j] = cov[:, j, i] = (own + SHARED_DOCS * shared[k]) / (n[:, 0] + SHARED_DOCS)
             # Where most texts agree exactly, the floor stands in for a variance of zero.
             inverse = np.linalg.inv(cov + np.diag(np.square(FLOOR)))
             out = pdf[[*groups, "docs"]].copy()
@@ -110,39 +116,34 @@ def _estimate(moments: DataFrame, groups: list[str]) -> DataFrame:
 def outliers(stats: DataFrame, cut: float = CUT) -> DataFrame:
     """Add ``distance`` to a pinned table of statistics: the squared robust distance, and ``outlier``, if it is over ``cut``.
 
-    Texts without words are left out of the estimates. Groups of under MIN_DOCS texts use the estimates of
-    all texts. A null language or source is a group like any other.
+    Texts without words are left out of the estimates. A null language or source is a group like any other.
+    A text that is alone in its group has distance 0.
     """
-    own = [c for c in stats.columns if c.startswith("grp")]
-    groups = ["all_docs", *own]
+    groups = [c for c in stats.columns if c.startswith("grp")]
     named = stats.select("*", *[f.alias(f"f{i}") for i, f in enumerate(figures())])
-    both = named.where("n_words > 0").withColumn("all_docs", F.explode(F.array(F.lit(False), F.lit(True)))).select(
-        "all_docs", *[F.when(~F.col("all_docs"), F.col(g)).alias(g) for g in own], *[f"f{i}" for i in range(FIGURES)])
-    state = both.groupBy(*groups).agg(F.count(F.lit(1)).alias("docs"), *[
+    worded = named.where("n_words > 0").select(*groups, *[f"f{i}" for i in range(FIGURES)])
+    state = worded.groupBy(*groups).agg(F.count(F.lit(1)).alias("docs"), *[
         F.percentile_approx(f"f{i}", F.lit(0.5)).cast("double").alias(f"m{i}") for i in range(FIGURES)])
     start = {(i, i): 1 / FLOOR[i] ** 2 for i in range(FIGURES)}
     state = pin(state.select("*", *[F.lit(float(start.get(x, 0))).alias(f"p{k}") for k, x in enumerate(PAIRS)]))
     for _ in range(STEPS):
-        placed = _with_state(both, state, groups).withColumn("_d", _distance())
+        placed = _with_state(worded, state, groups).withColumn("_d", _distance())
         limits = pin(placed.groupBy(*groups).agg(F.percentile_approx("_d", F.lit(NEAREST), F.lit(1000)).alias("_limit")))
         near = _with_state(placed, limits, groups).where("_d <= _limit")
         y = [F.col(f"f{i}") - F.col(f"m{i}") for i in range(FIGURES)]
-        state = pin(_estimate(near.groupBy(*groups).agg(
+        state = pin(_estimate(pin(near.groupBy(*groups).agg(
             F.count(F.lit(1)).alias("_n"), F.first("docs").alias("docs"), *[F.first(f"m{i}").alias(f"m{i}") for i in range(FIGURES)],
             *[F.sum(v).alias(f"_s{i}") for i, v in enumerate(y)],
-            *[F.sum(y[i] * y[j]).alias(f"_q{k}") for k, (i, j) in enumerate(PAIRS)]), groups))
-    # The nearest texts understate the spread; the median distance tells by how much.
-    placed = _with_state(both, state, groups).groupBy(*groups).agg(
-        F.percentile_approx(_distance(), F.lit(0.5), F.lit(1000)).alias("_median"))
-    state = pin(_with_state(state, pin(placed), groups).withColumn("_scale", F.least(MIDDLE / F.greatest("_median", F.lit(1e-9)), F.lit(1.0))))
-    sizes = state.where("NOT all_docs").select(*own, (F.col("docs") < MIN_DOCS).alias("_few"))
-    chosen = _with_state(named, pin(sizes), own, "left").withColumn("all_docs", F.coalesce("_few", F.lit(True)))
-    keyed = chosen.select("*", *[F.when(~F.col("all_docs"), F.col(g)).alias(f"_own{i}") for i, g in enumerate(own)])
-    final = state.select("all_docs", *[F.col(g).alias(f"_own{i}") for i, g in enumerate(own)],
-                         "_scale", *[f"m{i}" for i in range(FIGURES)], *[f"p{k}" for k in range(len(PAIRS))])
-    joined = _with_state(keyed, final, ["all_docs", *[f"_own{i}" for i in range(len(own))]], "left")
+            *[F.sum(y[i] * y[j]).alias(f"_q{k}") for k, (i, j) in enumerate(PAIRS)])), groups))
+    # The nearest texts understate the spread; the median distance tells by how much, blended like the covariance.
+    medians = pin(_with_state(worded, state, groups).groupBy(*groups).agg(
+        F.percentile_approx(_distance(), F.lit(0.5), F.lit(1000)).alias("_median"), F.count(F.lit(1)).alias("_docs")))
+    middle = medians.agg(F.percentile("_median", F.lit(0.5), F.col("_docs"))).first()[0] or 0.0
+    median = (F.col("_docs") * F.col("_median") + SHARED_DOCS * middle) / (F.col("_docs") + SHARED_DOCS)
+    final = pin(_with_state(state, medians, groups).withColumn(
+        "_scale", F.least(MIDDLE / F.greatest(median, F.lit(1e-9)), F.lit(1.0))).drop("_median", "_docs", "docs"))
     distance = F.when(F.col("n_words") > 0, _distance() * F.col("_scale"))
-    return joined.select(*stats.columns, distance.alias("distance")).withColumn(
+    return _with_state(named, final, groups, "left").select(*stats.columns, distance.alias("distance")).withColumn(
         "outlier", F.coalesce(F.col("distance") > cut, F.lit(False)))
 
 

@@ -227,6 +227,13 @@ def test_license_notices_in_a_list():
     assert {"AGPL-3.0-or-later", "LGPL-3.0-or-later", "BSD-2-Clause"} <= {n for n, _ in licenses.TEMPLATES}
 
 
+def test_small_groups_are_judged_by_their_own_texts(spark):
+    long_words = [(1000 + i, " ".join(w * 4 for w in _prose(i, 200).split()), "yy", "s") for i in range(12)]
+    rows = [(i, _prose(i, 200), "xx", "s") for i in range(200)] + long_words + [(2000, "### " * 300, "yy", "s")]
+    stats = pin(quality_rules.statistics(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")))
+    assert [r["doc_id"] for r in quality_rules.outliers(stats).where("outlier").collect()] == [2000]
+
+
 def test_empty_tables(spark, empty):
     assert exact_dedup.exact_duplicates(empty).count() == 0
     assert simhash.near_duplicates(empty).count() == 0
