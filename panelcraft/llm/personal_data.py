@@ -36,6 +36,8 @@ LOOSE = {
     "email": rf"(?<!{LOCAL}){LOCAL}++\x20?[\[(](?i:at)[\])]\x20?{HOST}++(?:\x20?(?:\.|[\[(](?i:dot)[\])])\x20?{HOST}++)++(?![._%+@])",
     "phone": r"(?<![0-9+().-])(?<![0-9]\x20)\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![\x20.-]?[0-9])",
 }
+# What base matches have and candidates of the same kind never do.
+BASE_SIGN = {"email": "@", "phone": r"^\+"}
 # Texts without a match of these cheap patterns have no span of the kind.
 HINT = {"email": r"@|(?i)[\[(]at[\])]", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][\x20-]?[0-9][\x20-]?[0-9][\x20-]?[0-9]",
         "phone": r"\+[0-9]|[0-9]{3}\)?[\x20.-][0-9]{3}"}
@@ -51,16 +53,16 @@ ROUNDS = 50
 def _spans(text: Column, kind: str) -> Column:
     """Array of the text up to and with each match: its length, the match, the word before, whether it is a base match."""
     either = "|".join(p[kind] for p in (BASE, LOOSE) if kind in p)
-    whole = F.regexp_extract_all(text, F.lit(rf"(?s).*?(?:{either}|\z)"), F.lit(0))
+    # The match is taken from the search in the whole text: in a piece, lookbehinds miss what stands before it.
+    whole, hits = (F.regexp_extract_all(text, F.lit(rf"(?s).*?(?:({either})|\z)"), F.lit(i)) for i in (0, 1))
 
-    def part(w: Column) -> Column:
-        hit = F.regexp_extract(w, either, 0)
+    def part(w: Column, hit: Column) -> Column:
         before = F.lower(F.regexp_extract(F.right(F.substr(w, F.lit(1), F.length(w) - F.length(hit)), F.lit(40)),
                                           r"([\p{L}-]+)[\s.:=#(]*\z", 1))
-        base = F.regexp_extract(w, BASE[kind], 0) == hit if kind in LOOSE else F.lit(True)
+        base = hit.rlike(BASE_SIGN[kind]) if kind in BASE_SIGN else F.lit(True)
         return F.struct(F.length(w).alias("upto"), hit.alias("hit"), before.alias("before"), base.alias("base"))
 
-    found = F.filter(F.transform(whole, part), lambda s: s["hit"] != "")
+    found = F.filter(F.zip_with(whole, hits, part), lambda s: s["hit"] != "")
     return F.when(text.rlike(HINT[kind]), found)
 
 

@@ -234,6 +234,12 @@ def test_small_groups_are_judged_by_their_own_texts(spark):
     assert [r["doc_id"] for r in quality_rules.outliers(stats).where("outlier").collect()] == [2000]
 
 
+def test_personal_data_after_a_number_that_is_none(spark):
+    text = "555-123-4567 (555) 987-6543 or +49 30 12345678"  # made-up numbers
+    rows = personal_data.personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert [text[s["start"]: s["end"]] for s in rows[0]["base"]] == ["+49 30 12345678"]
+
+
 def test_empty_tables(spark, empty):
     assert exact_dedup.exact_duplicates(empty).count() == 0
     assert simhash.near_duplicates(empty).count() == 0
