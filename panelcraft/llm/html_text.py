@@ -47,6 +47,10 @@ MARKUP = re.compile(
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 NAME_WORD = re.compile(r"[a-z]+")
+# Pages without a match have no element that names the article.
+NAMED = re.compile("article|main", re.I)
+# Characters from which a block counts as running text where no markup tells.
+LONG_BLOCK = 80
 
 
 Path = tuple[tuple[str, ...], ...]
@@ -279,7 +283,7 @@ def invented_pages(article: list[list[str]], other: list[str], count: int, seed:
             # Notices, menus and footers may stand outside of the page's wrappers.
             above = outer[:2] if kind in ("notice", "menu", "footer") and rng.random() < 0.2 else outer
             if kind == "article":
-                some = [(t, "h1" if not i else pick(LEAVES[kind].split())) for i, t in enumerate(texts[:40])]
+                some = [(t, "h1" if not i and len(texts) > 1 else pick(LEAVES[kind].split())) for i, t in enumerate(texts[:40])]
             else:
                 # Comments and adverts read like articles, so their texts come from both kinds.
                 pool = pick(article) if kind in ("comments", "side", "notice") and rng.random() < 0.6 else other
@@ -313,16 +317,40 @@ def marked_parts(page: str | None) -> tuple[list[str], list[str]]:
     return article, other
 
 
+def _sample(pages: DataFrame, page_id: str, html_col: str, usable, sample_pages: int) -> list[str]:
+    """Up to ``sample_pages`` usable pages, the first by a hash of the id. Rare ones are looked for in ever larger draws."""
+    order, share = F.xxhash64(page_id), 2 * sample_pages / max(pages.count(), 1)
+    while True:
+        drawn = F.pmod(order, F.lit(1 << 30)) < int(min(share, 1) * (1 << 30))
+        found = pages.where(drawn & (F.length(html_col) < 200_000)).where(usable(F.col(html_col))).select(
+            F.pmod(order, F.lit(1 << 30)).alias("_order"), F.col(html_col).alias("_page")).orderBy("_order", F.xxhash64("_page")).limit(sample_pages).collect()
+        if share >= 1 or len(found) >= sample_pages // 2:
+            return [r["_page"] for r in found]
+        share *= 30
+
+
 def learn(pages: DataFrame, page_id: str = "page_id", html_col: str = "html", sample_pages: int = SAMPLE_PAGES) -> Labeller | None:
-    """Train on about ``sample_pages`` pages, drawn by a hash of the id. None if no page marks its article."""
-    drawn = F.pmod(F.xxhash64(page_id), F.lit(1 << 30)) < int(min(sample_pages / max(pages.count(), 1), 1) * (1 << 30))
-    article, other = [], []
-    for (page,) in pages.where(drawn & F.col(html_col).isNotNull() & (F.length(html_col) < 200_000)).orderBy(page_id).select(html_col).collect():
-        own, rest = marked_parts(page)
-        article += [own] if own else []
-        other += rest
-    if not article:
+    """Train on the texts of up to ``sample_pages`` pages that mark their article.
+
+    If no page does, long blocks of any pages stand in for articles. None if the pages have no text at all.
+    """
+
+    @F.pandas_udf("boolean")
+    def marked(some: pd.Series) -> pd.Series:
+        return pd.Series([bool(NAMED.search(p) and marked_parts(p)[0]) for p in some], dtype=bool)
+
+    @F.pandas_udf("boolean")
+    def has_text(some: pd.Series) -> pd.Series:
+        return pd.Series([bool(blocks(p)) for p in some], dtype=bool)
+
+    parts = [marked_parts(p) for p in _sample(pages, page_id, html_col, marked, sample_pages)]
+    if not parts:
+        texts = [[t for t, _ in blocks(p)] for p in _sample(pages, page_id, html_col, has_text, sample_pages)]
+        parts = [([t for t in page if len(t) >= LONG_BLOCK] or [max(page, key=len)], [t for t in page if len(t) < LONG_BLOCK])
+                 for page in texts]
+    if not parts:
         return None
+    article, other = [a for a, _ in parts], [t for _, rest in parts for t in rest]
     reader, model = BlockReader(), Labeller()
     made = list(invented_pages(article, other or ["menu"], TRAINING_PAGES))
     model.train([reader(page) for page, _ in made], [t for _, t in made])

@@ -197,6 +197,24 @@ def test_article_of_pages_in_unseen_layouts(spark):
         assert html_text.main_text(wrapped, model, html_text.BlockReader()) == got[5]
 
 
+def test_articles_are_learnt_from_rare_or_no_markup(spark):
+    def page(i, tag):
+        return (f"<body><nav><li>{_prose(i, 1)}</li></nav><{tag}><h1>{_prose(i, 4)}</h1><p>{_prose(i + 50, 40)}</p></{tag.split()[0]}>"
+                f"<footer>me</footer>")
+
+    plain = [(i, page(i, "div class='post'")) for i in range(400)]
+    for rows in (plain, [*plain, (400, page(400, "article"))]):
+        frame = spark.createDataFrame(rows, "page_id long, html string")
+        model = html_text.learn(frame, sample_pages=8)
+        assert _prose(57, 40) in html_text.main_text(plain[7][1], model, html_text.BlockReader())
+
+
+def test_personal_data_after_a_number_that_is_none(spark):
+    text = "555-123-4567 (555) 987-6543 or +49 30 12345678"  # made-up numbers
+    rows = personal_data.personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert [text[s["start"]: s["end"]] for s in rows[0]["base"]] == ["+49 30 12345678"]
+
+
 def test_mix_meets_targets_with_a_few_very_long_texts(spark):
     for long, size, share in ((20, 500_000, 0.4), (20, 500_000, 1.4), (40, 200_000, 0.6)):
         docs = pin(spark.range(40_000).selectExpr("id AS doc_id", "'s' AS source", f"IF(id < {long}, {size}, 100 + id % 400) AS size"))
@@ -206,17 +224,6 @@ def test_mix_meets_targets_with_a_few_very_long_texts(spark):
         assert taken == pytest.approx(share * total, rel=1e-3)
 
 
-def test_corpus_stages_keep_texts_that_share_an_id(spark, scratch_dir):
-    texts = [_prose(i, 80) for i in range(12)]
-    rows = [(None if i % 3 else 7, t, "xx", "s") for i, t in enumerate([*texts, *texts[:4]])]
-    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
-    frame.write.parquet(f"{scratch_dir}/docs")
-    for docs in (frame, spark.read.parquet(f"{scratch_dir}/docs")):
-        for stage in (corpus_pipeline.without_copies, corpus_pipeline.without_near_copies):
-            assert sorted(r["text"] for r in stage(spark, docs, "").collect()) == sorted(texts)
-        assert sorted(r["text"] for r in corpus_pipeline.mixed(spark, docs, "").collect()) == sorted([*texts, *texts[:4]])
-
-
 def test_license_notices_in_a_list():
     for gap in ("", "and b.js ", "x y z "):
         text = " ".join(f"{gap}{n}.js Released under the MIT License." for n in "abcdef")
@@ -234,10 +241,15 @@ def test_small_groups_are_judged_by_their_own_texts(spark):
     assert [r["doc_id"] for r in quality_rules.outliers(stats).where("outlier").collect()] == [2000]
 
 
-def test_personal_data_after_a_number_that_is_none(spark):
-    text = "555-123-4567 (555) 987-6543 or +49 30 12345678"  # made-up numbers
-    rows = personal_data.personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
-    assert [text[s["start"]: s["end"]] for s in rows[0]["base"]] == ["+49 30 12345678"]
+def test_corpus_stages_keep_texts_that_share_an_id(spark, scratch_dir):
+    texts = [_prose(i, 80) for i in range(12)]
+    rows = [(None if i % 3 else 7, t, "xx", "s") for i, t in enumerate([*texts, *texts[:4]])]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    frame.write.parquet(f"{scratch_dir}/docs")
+    for docs in (frame, spark.read.parquet(f"{scratch_dir}/docs")):
+        for stage in (corpus_pipeline.without_copies, corpus_pipeline.without_near_copies):
+            assert sorted(r["text"] for r in stage(spark, docs, "").collect()) == sorted(texts)
+        assert sorted(r["text"] for r in corpus_pipeline.mixed(spark, docs, "").collect()) == sorted([*texts, *texts[:4]])
 
 
 def test_empty_tables(spark, empty):
