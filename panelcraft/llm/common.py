@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import string
+from collections.abc import Iterator
+from itertools import islice
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,3 +44,48 @@ def ascii_lower(text: Column) -> Column:
 def hash_fold(doc_id: str, folds: int) -> Column:
     """A document's fold: the CRC-32 of its id as text, modulo ``folds``."""
     return F.crc32(F.col(doc_id).cast("string")) % folds
+
+
+def pieces_by_key(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
+    """The first column's value and the lists of the others for each stretch of equal keys; a stretch ends with its batch."""
+    for pdf in batches:
+        keys, *columns = (pdf[c].tolist() for c in pdf.columns)
+        cuts = np.flatnonzero([a != b for a, b in zip(keys[1:], keys)]) + 1
+        for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(keys)]):
+            if b > a:
+                yield keys[a], *[c[a:b] for c in columns]
+
+
+def in_frames(rows_of, schema: str, size: int = 10_000):
+    """``rows_of``, which turns batches into tuples, as a function that gives data frames of up to ``size`` rows."""
+    names = [f.split()[0] for f in schema.split(", ")]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = rows_of(batches)
+        while part := list(islice(rows, size)):
+            yield pd.DataFrame(part, columns=names)
+
+    return run
+
+
+def text_digests(rows: DataFrame, key: str, order, text: str, separator: str = "") -> DataFrame:
+    """``_key`` and ``_sha256``: the SHA-256 of each key's texts, joined in ``order`` by ``separator``.
+
+    The texts of a key stream through one task, which never holds them together. Give it a text key.
+    """
+
+    def run(batches):
+        last, digest = None, None
+        for name, texts in pieces_by_key(batches):
+            if digest and name == last:
+                digest.update(separator.encode())
+            elif digest:
+                yield last, digest.hexdigest()
+            if not digest or name != last:
+                last, digest = name, hashlib.sha256()
+            digest.update(separator.join(texts).encode())
+        if digest:
+            yield last, digest.hexdigest()
+
+    dealt = rows.repartition(key).sortWithinPartitions(key, *order)
+    return dealt.select(key, text).mapInPandas(in_frames(run, "_key string, _sha256 string"), "_key string, _sha256 string")

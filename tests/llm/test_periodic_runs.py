@@ -51,11 +51,11 @@ def test_long_runs_and_nested_ones():
 
 def test_rows_of_odd_texts(spark):
     rows = [(1, "go on\tgo  on go on go on. é", "k"), (1, "go on\tgo  on go on go on. é", "k"), (2, None, None), (3, " \n", ""),
-            (None, "la " * 7, "k"), (2**60 + 1, "one two", "k")]
+            (None, "la " * 7, "k"), (2**60 + 1, "one\u00a0two", "k")]
     frame = spark.createDataFrame(rows, "doc_id long, text string, runs string")
     got = sorted(periodic_runs(frame).collect(), key=lambda r: str(r["doc_id"]))
     assert [(r["doc_id"], r["n_words"], [tuple(x) for x in r["runs"]], r["text"]) for r in got] == [
-        (1, 9, [], "go on go on go on go on. é"), (1, 9, [], "go on go on go on go on. é"), (2**60 + 1, 1, [], "one two"),
+        (1, 9, [], "go on go on go on go on. é"), (1, 9, [], "go on go on go on go on. é"), (2**60 + 1, 1, [], "one\u00a0two"),
         (2, 0, [], ""), (3, 0, [], ""), (None, 7, [(0, 7, 1)], "la")]
     summary = {r["doc_id"]: r for r in run_summary(periodic_runs(frame)).collect()}
     assert summary[None][1:6] == (1, 0, 7, 1, 7000) and summary[2][1:6] == (0, None, None, None, None)
