@@ -19,6 +19,7 @@ DEFAULTS = {
     "spark.sql.codegen.maxFields": "400",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.scheduler.mode": "FAIR",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 

@@ -3,7 +3,9 @@ import tempfile
 
 import pytest
 
+from panelcraft.plans import training
 from panelcraft.session import build_session
+from tests import made_up_panel
 
 TABLES = ("panel_hist", "panel_recent", "model_scores", "tuning_trials", "calendar_events")
 
@@ -46,3 +48,9 @@ def odd_dir():
 @pytest.fixture
 def scratch_dir():
     return tempfile.mkdtemp(prefix="panelcraft-run-")
+
+
+@pytest.fixture
+def made_up(monkeypatch):
+    """Model jobs read a made-up feature table instead of the panel's."""
+    monkeypatch.setattr(training, "feature_table", made_up_panel.feature_table)
