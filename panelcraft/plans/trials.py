@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcraft.operators import trials as TR
+from panelcraft.operators.search import next_trials as next_proposals
 from panelcraft.sources.panel import read_table
 
 
@@ -23,6 +24,11 @@ def top_trials(spark: SparkSession, data_dir: str, n: int = 1) -> DataFrame:
                       "best_iter_trial", F.col("configuracion.modelo").alias("modelo"))
 
 
+def next_trials(spark: SparkSession, data_dir: str, n: int = 10, seed: int = 0) -> DataFrame:
+    """The next parameter sets of every study, learned from the profit of its earlier trials."""
+    return next_proposals(read_table(spark, data_dir, "tuning_trials"), n, seed)
+
+
 # Reference SQL (DuckDB) for the trial-history queries.
 _KEPT_SQL = """
 WITH d AS (SELECT DISTINCT * FROM tuning_trials),
