@@ -21,15 +21,20 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows of the embedding table: path words first, then text words, which weigh less as a block has many.
+# Rows of the embedding table: path words first, then text words, of which a block takes the mean.
 PATH_BUCKETS, WORD_BUCKETS = 1024, 2048
-WORD_WEIGHT = 0.1
+WORDS_WEIGHT = 0.1
 HIDDEN = 24
 SAMPLE_PAGES = 300
 TRAINING_PAGES = 2400
 PASSES = 6
-SEGMENT = 4096
 BATCH = 256
+# Blocks that are read at once, padding included; a page of more is read alone.
+BATCH_BLOCKS = 250_000
+# What a training page gives at most: blocks of either kind, and characters of each.
+PAGE_BLOCKS, BLOCK_CHARS = 60, 400
+# Browsers put elements below this depth beside each other.
+DEEPEST = 512
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HIDDEN_TAGS = "script style noscript template textarea select title svg iframe object"
@@ -37,14 +42,22 @@ INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img
                    "strike strong sub sup time tt u var wbr".split())
 CLOSES_P = frozenset("address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr "
                      "main menu nav ol p pre section table ul".split())
+# Start tags that end open elements, whose end tags may be left out: which ones, and the elements that they don't reach beyond.
+ENDS = {
+    "li": ("li", "ul ol menu"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"), "option": ("option", "select datalist"),
+    "td": ("td th", "tr table"), "th": ("td th", "tr table"), "tr": ("tr td th caption colgroup", "table thead tbody tfoot"),
+    **dict.fromkeys(("thead", "tbody", "tfoot"), ("thead tbody tfoot tr td th caption colgroup", "table")),
+}
+ENDS = {tag: (frozenset(ended.split()), frozenset(within.split())) for tag, (ended, within) in ENDS.items()}
 # Tags of parts that are not the article, unless they are around it.
 ASIDE_TAGS = frozenset("head form button footer nav".split())
 # Words by which markup names the article, and words for other parts.
 ARTICLE = frozenset(("article", "main"))
 BOILERPLATE = frozenset("nav footer aside header form menu ad ads advert".split())
+# As in browsers, a quote in a tag counts only after "=", and a tag that never ends takes the rest of the page.
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(" + HIDDEN_TAGS.replace(" ", "|") + r")\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I)
+    r"<!--.*?(?:-->|\Z)|<(" + HIDDEN_TAGS.replace(" ", "|") + r")\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*(?:>|\Z)"
+    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]|=\s*\"[^\"]*\"|=\s*'[^']*'|=)*+)(?:>|\Z)", re.S | re.I)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 NAME_WORD = re.compile(r"[a-z]+")
 # Pages without a match have no element that names the article.
@@ -54,19 +67,21 @@ LONG_BLOCK = 80
 
 
 Path = tuple[tuple[str, ...], ...]
+# A block's text, the elements around it from the outside, and their numbers in the page.
+Block = tuple[str, Path, tuple[int, ...]]
 
 
-def blocks(page: str | None) -> list[tuple[str, Path]]:
-    """Each block's text, with white space folded and character references decoded, and the elements around it.
+def blocks(page: str | None) -> list[Block]:
+    """The blocks of a page, with white space folded and character references decoded.
 
     An element is its tag, followed by the words of its class, id and role.
     """
-    page, out, text, path, at = page or "", [], [], [], 0
+    page, out, text, path, at, opened = page or "", [], [], [], 0, 0
 
     def close() -> None:
         joined = " ".join(html.unescape("".join(text)).split())
         if joined:
-            out.append((joined, tuple(words for _, words in path)))
+            out.append((joined, tuple(words for _, words, _ in path), tuple(number for _, _, number in path)))
         text.clear()
 
     for m in MARKUP.finditer(page):
@@ -86,13 +101,19 @@ def blocks(page: str | None) -> list[tuple[str, Path]]:
             if depth is not None:
                 del path[depth:]
             continue
-        if tag in CLOSES_P and (depth := next((i for i, (t, _) in enumerate(path) if t == "p"), None)) is not None:
+        if tag in CLOSES_P and (depth := next((i for i, e in enumerate(path) if e[0] == "p"), None)) is not None:
             del path[depth:]
-        elif tag == "li" and path and path[-1][0] == "li":
-            path.pop()
+        if tag in ENDS:
+            ended, within = ENDS[tag]
+            inner = next((i + 1 for i in range(len(path) - 1, -1, -1) if path[i][0] in within), 0)
+            depth = next((i for i in range(inner, len(path)) if path[i][0] in ended), None)
+            if depth is not None:
+                del path[depth:]
         if tag not in VOID and not m[4].endswith("/"):
             names = " ".join("".join(x) for x in NAMES.findall(m[4])) if m[4] else ""
-            path.append((tag, (tag, *NAME_WORD.findall(names.lower()))))
+            del path[DEEPEST - 1:]
+            path.append((tag, (tag, *NAME_WORD.findall(names.lower())), opened))
+            opened += 1
     text.append(page[at:])
     close()
     return out
@@ -106,8 +127,20 @@ def _word_bucket(word: str) -> int:
     return PATH_BUCKETS + zlib.crc32(word.encode("utf-8", "surrogatepass")) % WORD_BUCKETS
 
 
-def _weights(rows: np.ndarray) -> np.ndarray:
-    return np.where(rows < PATH_BUCKETS, np.float32(1), np.float32(WORD_WEIGHT))[:, None]
+def _weights(rows: np.ndarray, sizes: list[int]) -> np.ndarray:
+    """The weight of each row of the table in its block's input: path words count whole, text words by their mean."""
+    is_word = rows >= PATH_BUCKETS
+    words = np.add.reduceat(is_word.astype(np.int64), np.cumsum([0, *sizes[:-1]]))
+    return np.where(is_word, WORDS_WEIGHT / np.maximum(np.repeat(words, sizes), 1), 1).astype(np.float32)[:, None]
+
+
+def _sizes_inside(page: list[Block]) -> Counter:
+    """Characters of text inside each element, without those of blocks that it holds directly."""
+    inside = Counter()
+    for text, _, numbers in page:
+        for n in numbers[:-1]:
+            inside[n] += len(text)
+    return inside
 
 
 class BlockReader:
@@ -119,17 +152,11 @@ class BlockReader:
 
     def __init__(self):
         self.known: dict[tuple, list[int]] = {}
+        self.words: dict[str, int] = {}
 
-    def __call__(self, page: list[tuple[str, Path]]) -> list[list[int]]:
-        sizes, inside = Counter(), Counter()
-        for text, path in page:
-            sizes[path] += len(text)
-        for path, n in sizes.items():
-            for i in range(1, len(path)):
-                inside[path[:i]] += n
-        half = sizes.total() / 2
-        wide = {path: sum(inside[path[:i]] > half for i in range(1, len(path))) for path in sizes}
-        return [self._path(path, wide[path]) + self._text(text) for text, path in page]
+    def __call__(self, page: list[Block]) -> list[list[int]]:
+        inside, half = _sizes_inside(page), sum(len(text) for text, _, _ in page) / 2
+        return [self._path(path, sum(inside[n] > half for n in numbers[:-1])) + self._text(text) for text, path, numbers in page]
 
     def _path(self, path: Path, wide: int) -> list[int]:
         if (path, wide) not in self.known:
@@ -141,8 +168,13 @@ class BlockReader:
         return self.known[path, wide]
 
     def _text(self, text: str) -> list[int]:
-        words = text[:200].lower().split()[:12]
-        return [_path_bucket(f"size {min(len(text).bit_length(), 12)}")] + [_word_bucket(w) for w in dict.fromkeys(words)]
+        words = dict.fromkeys(text.lower().split())
+        if len(self.words) > 500_000:
+            self.words.clear()
+        for w in words:
+            if w not in self.words:
+                self.words[w] = _word_bucket(w)
+        return [_path_bucket(f"size {min(len(text), BLOCK_CHARS).bit_length()}"), *map(self.words.__getitem__, words)]
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -163,12 +195,12 @@ class Labeller:
         kind = self.p["E"].dtype
         x, there = np.zeros((longest, len(pages), HIDDEN), kind), np.zeros((longest, len(pages), 1), kind)
         for j, page in enumerate(pages):
-            flat = np.concatenate([np.asarray(b) for b in page])
-            x[: len(page), j] = np.add.reduceat(self.p["E"][flat] * _weights(flat), np.cumsum([0, *map(len, page[:-1])]))
+            flat, sizes = np.concatenate([np.asarray(b) for b in page]), list(map(len, page))
+            x[: len(page), j] = np.add.reduceat(self.p["E"][flat] * _weights(flat, sizes), np.cumsum([0, *sizes[:-1]]))
             there[: len(page), j] = 1
         return x, there
 
-    def _pass(self, x: np.ndarray, there: np.ndarray, way: str) -> tuple[np.ndarray, list]:
+    def _pass(self, x: np.ndarray, there: np.ndarray, way: str, keep: bool = True) -> tuple[np.ndarray, list]:
         """Hidden states in one direction; padding keeps the state at zero, so both ends start afresh."""
         steps = range(len(x)) if way == "f" else range(len(x) - 1, -1, -1)
         h = c = np.zeros((x.shape[1], HIDDEN), x.dtype)
@@ -179,13 +211,15 @@ class Labeller:
             i, f, o, g = _sigmoid(i), _sigmoid(f), _sigmoid(o), np.tanh(g)
             before, c = c, (f * c + i * g) * there[t]
             h = o * np.tanh(c) * there[t]
-            out[t], kept[t] = h, (z, i, f, o, g, before, c)
+            out[t] = h
+            if keep:
+                kept[t] = (z, i, f, o, g, before, c)
         return out, kept
 
     def chances(self, pages: list[list[list[int]]]) -> np.ndarray:
         """Chance of each block (row) of each page (column) to belong to the article."""
         x, there = self._inputs(pages)
-        both = np.concatenate([self._pass(x, there, d)[0] for d in "fb"], axis=2)
+        both = np.concatenate([self._pass(x, there, d, keep=False)[0] for d in "fb"], axis=2)
         return _sigmoid(both @ self.p["out"] + self.p["b"])
 
     def gradients(self, pages: list[list[list[int]]], truth: np.ndarray) -> dict[str, np.ndarray]:
@@ -212,8 +246,8 @@ class Labeller:
                 into[t] += dz[:, :HIDDEN]
                 dh, dc = dz[:, HIDDEN:], dc * f
         for j, page in enumerate(pages):
-            flat = np.concatenate(page)
-            np.add.at(grads["E"], flat, np.repeat(into[: len(page), j], list(map(len, page)), axis=0) * _weights(flat))
+            flat, sizes = np.concatenate(page), list(map(len, page))
+            np.add.at(grads["E"], flat, np.repeat(into[: len(page), j], sizes, axis=0) * _weights(flat, sizes))
         return grads
 
     def train(self, pages: list[list[list[int]]], truth: list[list[bool]], passes: int = PASSES, batch: int = 32) -> None:
@@ -304,12 +338,12 @@ def invented_pages(article: list[list[str]], other: list[str], count: int, seed:
 def marked_parts(page: str | None) -> tuple[list[str], list[str]]:
     """The texts that a page's markup calls its article, and those that it calls something else."""
     found, around, article, other = blocks(page), set(), [], []
-    for _, path in found:
+    for _, path, numbers in found:
         first = next((i for i, element in enumerate(path) if ARTICLE & set(element)), 0)
-        around |= {path[:i] for i in range(1, first + 1)}
-    for text, path in found:
+        around.update(numbers[:first])
+    for text, path, numbers in found:
         # Around an article, class words and forms speak of the page, not of a part.
-        words = {w for i, e in enumerate(path) for w in ({e[0]} - {"form"} if path[: i + 1] in around else e)}
+        words = {w for n, e in zip(numbers, path) for w in ({e[0]} - {"form"} if n in around else e)}
         if BOILERPLATE & words:
             other.append(text)
         elif ARTICLE & {w for element in path for w in element}:
@@ -317,15 +351,35 @@ def marked_parts(page: str | None) -> tuple[list[str], list[str]]:
     return article, other
 
 
-def _sample(pages: DataFrame, page_id: str, html_col: str, usable, sample_pages: int) -> list[str]:
-    """Up to ``sample_pages`` usable pages, the first by a hash of the id. Rare ones are looked for in ever larger draws."""
-    order, share = F.xxhash64(page_id), 2 * sample_pages / max(pages.count(), 1)
+def _stand_in(page: str | None) -> tuple[list[str], list[str]]:
+    """Long blocks in place of an article, and the others, for pages that mark nothing."""
+    texts = [t for t, *_ in blocks(page)]
+    long = [t for t in texts if len(t) >= LONG_BLOCK] or ([max(texts, key=len)] if texts else [])
+    return long, [t for t in texts if len(t) < LONG_BLOCK]
+
+
+def _named_parts(page: str | None) -> tuple[list[str], list[str]]:
+    return marked_parts(page) if NAMED.search(page or "") else ([], [])
+
+
+def _sample(pages: DataFrame, page_id: str, html_col: str, parts_of, sample_pages: int) -> list[tuple[list[str], list[str]]]:
+    """Texts of up to ``sample_pages`` pages for which ``parts_of`` finds an article, the first by a hash of id and page.
+
+    Pages of any length are drawn; a page gives a bounded number of texts. Rare pages are looked for in ever larger draws.
+    """
+
+    @F.pandas_udf("article array<string>, other array<string>")
+    def parts(some: pd.Series) -> pd.DataFrame:
+        found = [parts_of(p) for p in some]
+        return pd.DataFrame({name: [[t[:BLOCK_CHARS] for t in f[i][:PAGE_BLOCKS]] for f in found]
+                             for i, name in enumerate(("article", "other"))})
+
+    order, share = F.pmod(F.xxhash64(page_id, html_col), F.lit(1 << 30)), 2 * sample_pages / max(pages.count(), 1)
     while True:
-        drawn = F.pmod(order, F.lit(1 << 30)) < int(min(share, 1) * (1 << 30))
-        found = pages.where(drawn & (F.length(html_col) < 200_000)).where(usable(F.col(html_col))).select(
-            F.pmod(order, F.lit(1 << 30)).alias("_order"), F.col(html_col).alias("_page")).orderBy("_order", F.xxhash64("_page")).limit(sample_pages).collect()
+        drawn = pages.where(order < int(min(share, 1) * (1 << 30))).select(order.alias("_order"), parts(html_col).alias("_parts"))
+        found = drawn.where(F.size("_parts.article") > 0).orderBy("_order").limit(sample_pages).collect()
         if share >= 1 or len(found) >= sample_pages // 2:
-            return [r["_page"] for r in found]
+            return [tuple(r["_parts"]) for r in found]
         share *= 30
 
 
@@ -334,39 +388,33 @@ def learn(pages: DataFrame, page_id: str = "page_id", html_col: str = "html", sa
 
     If no page does, long blocks of any pages stand in for articles. None if the pages have no text at all.
     """
-
-    @F.pandas_udf("boolean")
-    def marked(some: pd.Series) -> pd.Series:
-        return pd.Series([bool(NAMED.search(p) and marked_parts(p)[0]) for p in some], dtype=bool)
-
-    @F.pandas_udf("boolean")
-    def has_text(some: pd.Series) -> pd.Series:
-        return pd.Series([bool(blocks(p)) for p in some], dtype=bool)
-
-    parts = [marked_parts(p) for p in _sample(pages, page_id, html_col, marked, sample_pages)]
-    if not parts:
-        texts = [[t for t, _ in blocks(p)] for p in _sample(pages, page_id, html_col, has_text, sample_pages)]
-        parts = [([t for t in page if len(t) >= LONG_BLOCK] or [max(page, key=len)], [t for t in page if len(t) < LONG_BLOCK])
-                 for page in texts]
+    parts = (_sample(pages, page_id, html_col, _named_parts, sample_pages)
+             or _sample(pages, page_id, html_col, _stand_in, sample_pages))
     if not parts:
         return None
     article, other = [a for a, _ in parts], [t for _, rest in parts for t in rest]
     reader, model = BlockReader(), Labeller()
     made = list(invented_pages(article, other or ["menu"], TRAINING_PAGES))
-    model.train([reader(page) for page, _ in made], [t for _, t in made])
+    model.train([reader(_numbered(page)) for page, _ in made], [t for _, t in made])
     return model
 
 
-def without_asides(found: list[tuple[int, str, Path]]) -> list[tuple[int, str]]:
-    """The blocks that are not in a menu, form or footer by tag. One that holds over half of the text is around the article."""
+def _numbered(page: list[tuple[str, Path]]) -> list[Block]:
+    """Blocks of an invented page; equal elements at the same place are one."""
+    numbers: dict[Path, int] = {}
+    return [(text, path, tuple(numbers.setdefault(path[:i], len(numbers)) for i in range(1, len(path) + 1))) for text, path in page]
+
+
+def without_asides(found: list[Block]) -> list[str]:
+    """The texts that are not in a menu, form or footer by tag. One that holds over half of the text is around the article."""
     inside = Counter()
-    for _, text, path in found:
-        for i, element in enumerate(path):
+    for text, path, numbers in found:
+        for element, n in zip(path, numbers):
             if element[0] in ASIDE_TAGS:
-                inside[path[: i + 1]] += len(text)
-    half = sum(len(text) for _, text, _ in found) / 2
-    small = {path for path, size in inside.items() if size <= half}
-    return [(n, text) for n, text, path in found if not any(path[:i] in small for i in range(1, len(path) + 1))]
+                inside[n] += len(text)
+    half = sum(len(text) for text, _, _ in found) / 2
+    small = {n for n, size in inside.items() if size <= half}
+    return [text for text, _, numbers in found if small.isdisjoint(numbers)]
 
 
 def main_text(page: str | None, model: Labeller | None, reader: BlockReader) -> str:
@@ -374,26 +422,24 @@ def main_text(page: str | None, model: Labeller | None, reader: BlockReader) ->
 
 
 def main_texts(pages: list[str | None], model: Labeller | None, reader: BlockReader) -> list[str]:
-    """The article's blocks of each page, joined by an empty line. Very long pages are read in segments of blocks."""
-    found = [blocks(p) for p in pages]
-    read = [reader(f) for f in found]
-    parts = [(j, a) for j, f in enumerate(found) for a in range(0, len(f), SEGMENT)]
-    parts.sort(key=lambda x: len(found[x[0]]))  # pages of like length share a batch
-    kept: list[list[tuple[int, str, Path]]] = [[] for _ in pages]
-    for i in range(0, len(parts) if model else 0, BATCH):
-        group = parts[i: i + BATCH]
-        some = [found[j][a: a + SEGMENT] for j, a in group]
-        chance = model.chances([read[j][a: a + SEGMENT] for j, a in group])
-        for k, (j, a) in enumerate(group):
-            kept[j] += [(a + n, *b) for n, b in enumerate(some[k]) if chance[n, k] >= 0.5]
-    return ["\n\n".join(t for _, t in sorted(without_asides(k), key=lambda x: x[0])) for k in kept]
+    """The article's blocks of each page, joined by an empty line."""
+    found, out = [blocks(p) for p in pages], [""] * len(pages)
+    # Pages of like length share a batch.
+    order = sorted((j for j, f in enumerate(found) if f), key=lambda j: len(found[j])) if model else []
+    while order:
+        size = max(1, min(BATCH, len(order), BATCH_BLOCKS // len(found[order[-1]])))
+        group, order = order[-size:], order[:-size]
+        chance = model.chances([reader(found[j]) for j in group])
+        for k, j in enumerate(group):
+            out[j] = "\n\n".join(without_asides([b for n, b in enumerate(found[j]) if chance[n, k] >= 0.5]))
+    return out
 
 
 def extract(pages: DataFrame, model: Labeller | None, html_col: str = "html", keep=("page_id", "url")) -> DataFrame:
     """The columns of ``keep``, ``text`` and ``n_chars``, its code points, for every row.
 
-    A null or empty page, and one without an article, has an empty text. Repeated rows get equal
-    texts. An empty table gives an empty result.
+    A null or empty page, and one without an article, has an empty text. Very long pages are read whole.
+    Repeated rows get equal texts. An empty table gives an empty result.
     """
 
     @F.pandas_udf("string")
