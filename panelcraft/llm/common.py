@@ -46,6 +46,19 @@ def hash_fold(doc_id: str, folds: int) -> Column:
     return F.crc32(F.col(doc_id).cast("string")) % folds
 
 
+def drawn_pieces(texts: DataFrame, share, most_chars: int) -> DataFrame:
+    """A random ``share`` of the pieces of at most ``most_chars`` characters that the column ``_text`` falls into.
+
+    Texts of any length take part, long ones with many pieces, and the driver can hold what is drawn. The draw goes by a
+    hash of id (``_id``), text and place, and equal pieces count once, so neither rows without an id nor copies add up.
+    """
+    last = F.floor(F.greatest(F.length("_text") - 1, F.lit(0)) / most_chars)
+    order = F.pmod(F.xxhash64("_id", F.xxhash64("_text"), "_piece"), F.lit(1 << 30)) / (1 << 30)
+    pieces = texts.select("*", F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("_piece")).where(order < share)
+    piece = F.substring("_text", (F.col("_piece") * most_chars + 1).cast("int"), F.lit(most_chars))
+    return pieces.withColumn("_text", piece).drop("_id", "_piece").distinct()
+
+
 def pieces_by_key(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
     """The first column's value and the lists of the others for each stretch of equal keys; a stretch ends with its batch."""
     for pdf in batches:

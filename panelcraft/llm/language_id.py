@@ -17,9 +17,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelcraft.llm.common import drawn_pieces
+
 ORDER = 4
 DISCOUNT = 0.75
-# Training texts per language; a third of them calibrate. Longer texts than MAX_CHARS are not drawn.
+# Training texts per language; a third of them calibrate. Texts longer than MAX_CHARS are drawn in pieces of that length.
 SAMPLE_TEXTS = 900
 MAX_CHARS = 20_000
 SLICE = 1 << 20
@@ -189,15 +191,15 @@ def _calibrate(models: Models, texts: dict[str, list[str]]) -> Models:
 
 def learn(docs: DataFrame, lang: str = "lang", doc_id: str = "doc_id", text: str = "text",
           sample_texts: int = SAMPLE_TEXTS) -> Models:
-    """Fit on about ``sample_texts`` texts of each language, drawn by a hash of the id."""
+    """Fit on about ``sample_texts`` texts, or pieces of long texts, of each language."""
     labelled = docs.select(F.col(doc_id).alias("_id"), F.col(lang).alias("_lang"), F.col(text).alias("_text")).where(
-        F.col("_lang").isNotNull() & (F.length("_text") <= MAX_CHARS))
-    counts = {r["_lang"]: r["count"] for r in labelled.groupBy("_lang").count().collect()}
+        "_lang IS NOT NULL AND _text IS NOT NULL")
+    pieces = F.sum(F.greatest(F.ceil(F.length("_text") / MAX_CHARS), F.lit(1)))
+    counts = {r["_lang"]: r["n"] for r in labelled.groupBy("_lang").agg(pieces.alias("n")).collect()}
     if not counts:
         return fit({})
     share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, sample_texts / n)])
-    draw = F.pmod(F.xxhash64("_id"), F.lit(1 << 30)) / (1 << 30)
-    sample = labelled.where(draw < share[F.col("_lang")]).select("_lang", "_text").toPandas()
+    sample = drawn_pieces(labelled, share[F.col("_lang")], MAX_CHARS).toPandas()
     return fit({k: sorted(v) for k, v in sample.groupby("_lang")["_text"]})
 
 
@@ -216,5 +218,9 @@ def identifier(models: Models) -> Callable:
 
 
 def languages(docs: DataFrame, models: Models, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per input row: ``doc_id``, ``lang_pred``, ``score``, ``rejected``. Repeated rows get equal results."""
+    """One row per input row: ``doc_id``, ``lang_pred``, ``score``, ``rejected``.
+
+    Very long texts are read whole. Of languages with equal cross-entropy the first by name counts. Repeated rows get
+    equal results, and an empty table gives an empty result.
+    """
     return docs.select(F.col(doc_id).alias("doc_id"), identifier(models)(F.col(text)).alias("_r")).select("doc_id", "_r.*")

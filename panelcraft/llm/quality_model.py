@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelcraft.llm.common import drawn_pieces
+
 BUCKETS = 1 << 18
 SAMPLE_TEXTS = 6000
 MAX_CHARS = 50_000
@@ -109,22 +111,23 @@ def logistic(margins: np.ndarray, good: np.ndarray, steps: int = 50) -> tuple[fl
 
 def learn(docs: DataFrame, labels: DataFrame, label: str = "quality", doc_id: str = "doc_id", text: str = "text",
           sample_texts: int = SAMPLE_TEXTS) -> tuple[np.ndarray, float, float]:
-    """Fit on about ``sample_texts`` labelled texts, drawn by a hash of the id; texts over MAX_CHARS are not drawn."""
+    """Fit on about ``sample_texts`` labelled texts; of those over MAX_CHARS, on pieces of that length."""
     labels = labels.select(F.col(doc_id).alias("_id"), (F.col(label) == 1).alias("_good")).where(
         "_id IS NOT NULL AND _good IS NOT NULL")
     share = sample_texts / max(labels.count(), 1)
-    drawn = labels.where(F.pmod(F.xxhash64("_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
-    texts = docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("_text")).where(F.length("_text") <= MAX_CHARS)
-    # The drawn labels are bounded by sample_texts, so they go to the texts.
-    sample = texts.join(F.broadcast(drawn), "_id").toPandas().sort_values(["_id", "_text"])
+    # Twice the labels needed, at most 2 * sample_texts or so, go to the texts; then every second piece is drawn.
+    drawn = labels.where(F.pmod(F.xxhash64("_id"), F.lit(1 << 30)) < int(2 * share * (1 << 30))).distinct()
+    texts = docs.select(F.col(doc_id).alias("_id"), F.coalesce(text, F.lit("")).alias("_text")).join(F.broadcast(drawn), "_id")
+    pieces = texts.agg(F.sum(F.greatest(F.ceil(F.length("_text") / MAX_CHARS), F.lit(1)))).first()[0] or 1
+    sample = drawn_pieces(texts, F.lit(sample_texts / pieces), MAX_CHARS).toPandas().sort_values(["_text", "_good"])
     return fit(sample["_text"].tolist(), sample["_good"].to_numpy(bool))
 
 
 def scores(docs: DataFrame, model: tuple[np.ndarray, float, float], doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per input row: ``doc_id`` and ``score``, the chance that the text is good (0 to 1).
 
-    A null text equals an empty one: it has no indicators and the score of margin 0. Repeated rows
-    get equal scores. An empty table gives an empty result.
+    A null text equals an empty one: it has no indicators and the score of margin 0. Very long texts are
+    read whole. Repeated rows get equal scores. An empty table gives an empty result.
     """
 
     @F.pandas_udf("double")
