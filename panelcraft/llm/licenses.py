@@ -5,13 +5,16 @@ smallest is kept, as a fingerprint in an inverted index. Texts are fingerprinted
 passage of GRAM + WINDOW - 1 words always shares a fingerprint. Where a text meets the index, its
 words are aligned with the template's in a narrow band around the meeting point; the alignment
 tells how much of the template is there and where it stands. It ends where the template starts
-anew, so notices that follow each other closely are told apart.
+anew, so notices that follow each other closely are told apart. A few words may differ, but not those
+that name the license, its version or its variant, and no "not" may come in. SPDX tags, too short for
+fingerprints, are found by their pattern.
 """
 
 from __future__ import annotations
 
 import re
 import zlib
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -25,6 +28,14 @@ COVERAGE = 0.8
 WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
+# Words that tell licenses apart: names, variants and versions, and a denial.
+NAMES = re.compile(r"mit|isc|apache|gnu|affero|lesser|mozilla|commons|cc0?|attribution\S*|by(-\S+)?|not|never")
+VERSION = re.compile(r"v?(\d(?:\.\d+)*)")
+TAG = re.compile(r"SPDX-License-Identifier:[ \t]*(\(?[A-Za-z0-9][A-Za-z0-9.+-]*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(?[A-Za-z0-9][A-Za-z0-9.+-]*\)?)*)")
+
+# Variants of Creative Commons licenses: short form and name.
+COMMONS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives",
+           "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
 BSD_CONDITIONS = (
     "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
     "conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the "
@@ -34,6 +45,7 @@ BSD_CONDITIONS = (
 TEMPLATES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
+    ("MIT", "Distributed under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
             "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation "
             "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to "
@@ -74,12 +86,8 @@ TEMPLATES = [
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
             "granted, provided that the above copyright notice and this permission notice appear in all copies."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    *((f"CC-{short}-4.0", f"Licensed under CC {short} 4.0.") for short in COMMONS),
+    *((f"CC-{short}-4.0", f"This work is licensed under a Creative Commons {name} 4.0 International License.") for short, name in COMMONS.items()),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
 ]
 
@@ -100,12 +108,22 @@ def winnow(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return grams[at], at
 
 
+def naming_words(words: list[str], versions: bool) -> set[str]:
+    """The words that tell licenses apart, with version numbers where the template has one."""
+    found = {w for w in words if NAMES.fullmatch(w)}
+    return found | {m[1].removesuffix(".0") for w in words if versions and (m := VERSION.fullmatch(w))}
+
+
 class TemplateIndex:
     """Inverted index from fingerprint to the places where templates have it."""
 
     def __init__(self, templates=TEMPLATES):
         self.names = [n for n, _ in templates]
         self.words = [WORD.findall(t.lower()) for _, t in templates]
+        # The numbers of listed conditions are not versions.
+        self.versioned = ["redistribution" not in w for w in self.words]
+        self.versioned = [v and len(naming_words(w, True)) > len(naming_words(w, False)) for v, w in zip(self.versioned, self.words)]
+        self.naming = [naming_words(w, v) for w, v in zip(self.words, self.versioned)]
         self.places: dict[int, list[tuple[int, int]]] = defaultdict(list)
         for k, words in enumerate(self.words):
             for h, at in zip(*(x.tolist() for x in winnow(word_hashes(words)))):
@@ -115,7 +133,7 @@ class TemplateIndex:
     def scan(self, text: str | None) -> list[tuple[str, float, int, int]]:
         """License, covered share of its template, start and end of each notice, the best where several overlap."""
         found = list(WORD.finditer(text or ""))
-        words = [m[0].lower() for m in found]
+        words, starts_at = [m[0].lower() for m in found], [m.start() for m in found]
         prints, starts = winnow(word_hashes(words))
         met = np.isin(prints, self.prints)
         meetings: dict[int, list[tuple[int, list[int]]]] = defaultdict(list)
@@ -126,13 +144,20 @@ class TemplateIndex:
             for k, places in here.items():
                 meetings[k].append((at, places))
         matches = [m for k, met_at in meetings.items() for m in self._notices(k, words, met_at)]
-        taken: list[tuple[int, int, tuple]] = []
+        taken: list[tuple[int, int, tuple]] = [
+            (bisect_left(starts_at, tag.start()), bisect_left(starts_at, tag.end()) - 1, (tag[1].strip("()"), 1.0, tag.start(), tag.end()))
+            for tag in TAG.finditer(text or "")]
         for covered, k, first, last in sorted(matches, key=lambda m: (-m[0], -m[0] / len(self.words[m[1]]), m[1:])):
             if all(last < a or first > b for a, b, _ in taken):
                 share = covered / len(self.words[k])
                 taken.append((first, last, (self.names[k], share, found[first].start(), found[last].end())))
         return [m for _, _, m in sorted(taken, key=lambda m: m[0])]
 
+    def _is_named(self, k: int, words: list[str], first: int, last: int) -> bool:
+        """Whether the words from ``first`` to ``last`` name the license of template ``k`` and no other, and don't deny it."""
+        denied = {"not", "never"} & set(words[max(first - 2, 0): first])
+        return not denied and naming_words(words[first: last + 1], self.versioned[k]) == self.naming[k]
+
     def _notices(self, k: int, words: list[str], meetings: list[tuple[int, list[int]]]) -> Iterator[tuple[int, int, int, int]]:
         """Covered words, template, first and last word of each notice by template ``k``, from left to right."""
         template = self.words[k]
@@ -153,7 +178,7 @@ class TemplateIndex:
                 if sum(w in near for w in template) < COVERAGE * len(template):
                     continue
                 covered, first, last = align(template, words, shift, free, end)
-                if covered >= COVERAGE * len(template):
+                if covered >= COVERAGE * len(template) and self._is_named(k, words, first, last):
                     yield covered, k, first, last
                     free = last + 1
 
@@ -183,8 +208,8 @@ def align(template: list[str], words: list[str], shift: int, start: int, end: in
 def license_notices(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", templates=TEMPLATES) -> DataFrame:
     """One row per notice found: ``doc_id``, ``license``, ``coverage`` (0 to 1), ``start`` and ``end`` in code points.
 
-    Texts without a notice, null and empty ones among them, have no row. Repeated rows are scanned one
-    by one. An empty table gives an empty result.
+    Texts without a notice, null and empty ones among them, have no row. Very long texts are scanned whole. Where
+    notices overlap, the one with the most words counts, then the one covered best. Repeated rows are scanned one by one. An empty table gives an empty result.
     """
     kind = docs.schema[doc_id].dataType.simpleString()
 
