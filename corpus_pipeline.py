@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,50 +20,57 @@ from panelcraft.session import checkpoint_dir
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """Add ``_key``, which no two rows share and which stays the same whenever the rows are read: their place in their file.
+    """Each row as ``row`` with a ``key`` that no two rows share and that stays the same whenever the rows are read: their place in their file.
 
     Rows that do not come straight from files are written to the shared checkpoint folder first.
     """
-    if docs._jdf.queryExecution().analyzed().getClass().getSimpleName() != "LogicalRelation":
+    try:
+        place = docs.metadataColumn("_metadata")
+        keyed = docs.select(F.struct("*").alias("row"), F.md5(place["file_path"]).alias("_file"), place["row_index"].alias("_at"))
+    except AnalysisException:
         folder = f"{checkpoint_dir(docs.sparkSession)}/keyed-{uuid.uuid4().hex}"
         docs.write.parquet(folder)
-        docs = docs.sparkSession.read.schema(docs.schema).parquet(folder)
-    place = F.lpad(F.hex("_metadata.row_index"), 16, "0")
-    return docs.select("*", F.unhex(F.concat(F.md5("_metadata.file_path"), place)).alias("_key"))
+        return _keyed(docs.sparkSession.read.schema(docs.schema).parquet(folder))
+    return keyed.select("row", F.unhex(F.concat("_file", F.lpad(F.hex("_at"), 16, "0"))).alias("key"))
 
 
-def _with_id(keyed: DataFrame, *order) -> DataFrame:
-    """The rows with an id of their own, which sorts by ``order`` first."""
-    return keyed.withColumn("doc_id", F.struct(*order, "_key"))
+def _texts(keyed: DataFrame, *order) -> DataFrame:
+    """Text and source of the rows with an id of their own, which sorts by ``order`` first."""
+    return keyed.select(F.struct(*order, "key").alias("doc_id"), "row.text", "row.source")
+
+
+def _kept(keyed: DataFrame, keys: DataFrame) -> DataFrame:
+    return keyed.join(keys, "key", "left_semi").select("row.*")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without letters and those that fit none of the languages."""
     identify = language_id.identifier(language_id.learn(docs))
-    return docs.withColumn("_found", identify("text")).where("NOT _found.rejected").select(docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), identify("text").alias("found"))
+    return rows.where("NOT found.rejected").select("row.*")
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one of the documents with equal texts, the one with the largest id."""
     keyed = _keyed(docs)
-    kept = exact_dedup.exact_duplicates(_with_id(keyed, "doc_id")).where("kept").select("doc_id._key")
-    return keyed.join(kept, "_key", "left_semi").select(docs.columns)
+    found = exact_dedup.exact_duplicates(_texts(keyed, "row.doc_id"))
+    return _kept(keyed, found.where("kept").select("doc_id.key"))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each near-duplicate group, the one with the smallest id."""
     keyed = _keyed(docs)
-    found = simhash.near_duplicates(_with_id(keyed, F.col("doc_id").isNull().alias("_none"), "doc_id"))
-    return keyed.join(found.where("doc_id = component_id").select("doc_id._key"), "_key", "left_semi").select(docs.columns)
+    found = simhash.near_duplicates(_texts(keyed, F.col("row.doc_id").isNull().alias("none"), "row.doc_id"))
+    return _kept(keyed, found.where("doc_id = component_id").select("doc_id.key"))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or drop documents so that the sources reach their target shares."""
     keyed = _keyed(docs)
-    sizes = text_sizes(_with_id(keyed, "doc_id"))
-    copies = pin(source_mix(sizes, order="doc_id.doc_id").where("copies > 0").select("doc_id._key", "copies"))
-    return keyed.join(copies, "_key").withColumn(
-        "_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(docs.columns)
+    sizes = text_sizes(_texts(keyed, "row.doc_id"))
+    copies = pin(source_mix(sizes, order="doc_id.doc_id").where("copies > 0").select("doc_id.key", "copies"))
+    repeats = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))
+    return keyed.join(copies, "key").select("row", repeats.alias("copy")).select("row.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -79,10 +87,18 @@ STAGES = [
 ]
 
 
+def _remove(spark: SparkSession, folder: str) -> None:
+    """Delete a folder in the store it lies in."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the stages to ``documents`` and return the packed pieces."""
+    """Apply the stages to ``documents`` and return the packed pieces. A stage's result is deleted once the next one's is written."""
     docs, folder = table(spark, data_dir, "documents"), f"{checkpoint_dir(spark)}/corpus-{uuid.uuid4().hex}"
     for i, (_, stage) in enumerate(STAGES):
         stage(spark, docs, data_dir).write.parquet(f"{folder}/{i}")
         docs = spark.read.parquet(f"{folder}/{i}")
+        if i:
+            _remove(spark, f"{folder}/{i - 1}")
     return docs
