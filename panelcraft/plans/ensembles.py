@@ -10,6 +10,7 @@ from panelcraft.operators import ensemble as EN
 from panelcraft.operators import profit as R
 from panelcraft.operators.ordering import ordered_positions
 from panelcraft.plans import common
+from panelcraft.session import checkpoint_dir
 from panelcraft.sources.panel import write_id_list, write_report_csv
 from panelcraft.sources.scores import RUN
 
@@ -49,6 +50,12 @@ def subset_leaderboard(results: DataFrame, rank_month: int = 202107, top: int =
     return wide.where(keep).orderBy(F.col(str(rank_month)).desc_nulls_last(), "subset_id")
 
 
+def best_subsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The subsets of stored runs whose blends lead in any test month, with their plateau profit and rank per month."""
+    checkpoint_dir(spark)
+    return subset_leaderboard(ensemble_search(spark, data_dir).checkpoint())
+
+
 def ensemble_search_job(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Write the subset results table and the leaderboard."""
     out_dir = out_dir.rstrip("/")

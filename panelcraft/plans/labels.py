@@ -33,6 +33,11 @@ def build_labels_job(spark: SparkSession, data_dir: str, out_panel: str, out_rep
     return report
 
 
+def label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, the rows of each churn class, weight and binary target."""
+    return L.label_counts(common.labelled_panel(spark, data_dir))
+
+
 def churn_label_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     panel = common.panel(spark, data_dir).select(C.ENTITY, C.PERIOD)
     return L.churn_class_calendar(panel, common.months(spark, data_dir))

@@ -33,6 +33,18 @@ def test_restart_between_extracts_loses_and_doubles_nothing(spark, odd_dir, scra
     assert quarantine.count() == quarantine.distinct().count()
 
 
+def test_a_later_extract_wins_whatever_its_name(spark, odd_dir, scratch_dir):
+    landing, run_dir = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "run")
+    _land(odd_dir, landing, "panel_recent")
+    extracts.ExtractIngest(spark, run_dir).run(f"{landing}/*.parquet")
+    recent = spark.read.parquet(os.path.join(landing, "panel_recent.parquet"))
+    restated = recent.limit(5).withColumn("mrentabilidad", F.lit(-1.5)).dropDuplicates(["numero_de_cliente", "foto_mes"])
+    restated.write.parquet(os.path.join(landing, "panel_new.parquet"))  # "new" sorts before "recent"
+    panel = extracts.ExtractIngest(spark, run_dir).run(f"{landing}/*.parquet").panel()
+    assert panel.where("origen = 'panel_new' AND mrentabilidad = -1.5").count() == restated.count()
+    assert panel.count() == recent.select("numero_de_cliente", "foto_mes").distinct().count()
+
+
 def test_score_file_appended_twice_changes_nothing(spark, odd_dir, scratch_dir):
     landing = os.path.join(scratch_dir, "scores")
     os.makedirs(landing)
