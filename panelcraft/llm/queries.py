@@ -40,12 +40,13 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts and places of personal data in each document."""
+    """Counts and places of personal data in each document; ``n_further`` counts the spans beyond the exact patterns."""
     found = personal_data.personal_data(table(spark, data_dir, "documents"))
     kinds = F.transform("base", lambda s: s["kind"])
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(personal_data.span_text(F.col("base")), 256).alias("base_sha256"),
-                        personal_data.span_text(F.col("spans")).alias("spans"))
+                        personal_data.span_text(F.col("spans")).alias("spans"),
+                        (F.size("spans") - F.size("base")).cast("long").alias("n_further"))
 
 
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -265,3 +265,29 @@ def test_empty_tables(spark, empty):
     assert quality_model.scores(empty, quality_model.learn(empty, labels)).count() == 0
     assert html_text.learn(empty.select(F.col("doc_id").alias("page_id"), F.col("text").alias("html"))) is None
     assert os.environ["TOKENIZER_DIR"]
+
+
+def test_personal_data_beyond_the_exact_patterns(spark):
+    """Made-up numbers, addresses and keys: some are announced, some denied, and some only stand after a word seen elsewhere."""
+    def phone(i):
+        return f"{200 + i % 700} {100 + i % 800} {1000 + i % 9000}"
+
+    key = "a1b2c3d4e5f6a7b8c9d0e1f2"
+    texts = [f"Please call and dial {phone(i)} today" for i in range(60)] + [f"The invoice says lot {phone(i)} again" for i in range(60)]
+    texts += [f"the file {key}{i} was read" for i in range(30)] + [f"api_key = '{key}{i}'" for i in range(30)]
+    texts += [f"Released on 12.03.19{50 + i}." for i in range(40)] + [f"She was born on 12.03.19{50 + i}." for i in range(20)]
+    checks = {
+        "dial 345 678 9012": [("phone", "345 678 9012")],             # no labeler votes: the word before decides
+        "lot 345 678 9012": [],
+        "secret token " + key: [("secret", key)],
+        "file " + key: [],
+        "born 1971-02-03, moved on 1999-04-05 to another town and a new house": [("birth", "1971-02-03")],
+        "pay to DE89 3704 0044 0532 0130 00": [("account", "DE89 3704 0044 0532 0130 00")],
+        "pay to DE88 3704 0044 0532 0130 00": [],                      # wrong check digits
+        "joe.doe (at) example.org or ann at example dot org": [("email", "joe.doe (at) example.org"), ("email", "ann at example dot org")],
+        "server 2001:db8::8a2e:370:7334 at 12:30:45": [("ip", "2001:db8::8a2e:370:7334")],
+    }
+    rows = list(enumerate([*texts, *checks, "joe@example.org, 10.0.0.1 and 10.0.0.2"]))
+    found = personal_data.personal_data(spark.createDataFrame(rows, "doc_id long, text string"))
+    spans = {rows[r["doc_id"]][1]: [(s["kind"], s["start"], s["end"]) for s in r["spans"]] for r in found.collect()}
+    assert {t: [(k, t[a:b]) for k, a, b in spans[t]] for t in checks} == checks
