@@ -9,13 +9,18 @@ exchange and sort, however many columns it covers; features are emitted in one
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from panelcraft import columns as C
 
 LAGS = (1, 2, 3, 6, 12)
 ROLLING_PRECEDING = 6
+ROWS_AT_ONCE = 500  # rows whose features are computed together: 8 MB for 144 attributes
 
 
 def customer_window(entity: str = C.ENTITY, period: str = C.PERIOD):
@@ -86,33 +91,79 @@ def history_values(df: DataFrame, columns, out: str = "history", lags=LAGS, prec
                    slope_on: str = "cliente_antiguedad", entity: str = C.ENTITY, period: str = C.PERIOD) -> DataFrame:
     """(entity, period, array<double>) with every history feature in ``history_names`` order.
 
-    The rows are hash-partitioned by customer once; each row is then split into
-    one narrow row per attribute (a generator, which keeps the partitioning), the
-    14 features are computed over ``partitionBy(customer, attribute)`` and folded
-    back per customer-month in attribute order. Both later steps reuse the customer
-    partitioning, so the plan has a single exchange, and the window carries 14
-    expressions rather than thousands.
+    The rows are shuffled and sorted by customer once, each with one array of its attributes. A single pass over
+    each partition then computes all features at once and carries over only the few rows that the next ones look
+    back on. It runs on Arrow batches: as window expressions, thousands of features don't compile, and as rows per
+    attribute they multiply what is sorted.
     """
     columns = list(columns)
-    wide = df.select(
-        entity, period, F.col(slope_on).cast("double").alias("_t"),
-        *[F.col(c).cast("double").alias(c) for c in columns],
-    ).repartition(entity)
-    long = wide.select(
-        entity, period, "_t",
-        F.inline(F.array(*[F.struct(F.lit(i).alias("_i"), F.col(c).alias("_x")) for i, c in enumerate(columns)])),
-    )
-    w = Window.partitionBy(entity, "_i").orderBy(period)
-    frame = w.rowsBetween(-preceding, Window.currentRow)
-    x = F.col("_x")
-    values = []
-    for k in lags:
-        lagged = F.lag(x, k).over(w)
-        values += [lagged, x - lagged]
-    values += [F.regr_slope(x, F.col("_t")).over(frame), F.max(x).over(frame), F.min(x).over(frame), F.avg(x).over(frame)]
-    per_attribute = long.select(entity, period, F.struct("_i", F.array(*[v.cast("double") for v in values]).alias("_v")).alias("_s"))
-    ordered = F.flatten(F.transform(F.array_sort(F.collect_list("_s")), lambda s: s["_v"]))
-    return per_attribute.groupBy(entity, period).agg(ordered.alias(out))
+    rows = df.select(entity, period, F.col(slope_on).cast("double").alias("_t"),
+                     F.array(*[F.col(c).cast("double") for c in columns]).alias("_x"))
+    schema = StructType([*df.select(entity, period).schema, StructField(out, ArrayType(DoubleType()))])
+    return rows.repartition(entity).sortWithinPartitions(entity, period).mapInArrow(
+        _history_pass(len(columns), tuple(lags), preceding, schema.names), schema)
+
+
+def _history_pass(width: int, lags: tuple[int, ...], preceding: int, names: list[str]):
+    depth = max(*lags, preceding)
+
+    def run(batches):
+        earlier = None
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                now = batch.slice(start, ROWS_AT_ONCE)
+                rows = pa.Table.from_batches([now] if earlier is None else [earlier, now]).combine_chunks()
+                values, known = _look_back(rows, now.num_rows, width, lags, preceding)
+                offsets = np.arange(now.num_rows + 1, dtype=np.int32) * (values.size // now.num_rows)
+                history = pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.ravel(), mask=~known.ravel()))
+                yield pa.RecordBatch.from_arrays([now.column(0), now.column(1), history], names)
+                earlier = rows.slice(max(0, rows.num_rows - depth)).to_batches()[0]
+
+    return run
+
+
+def _look_back(rows: pa.Table, n: int, width: int, lags: tuple[int, ...], preceding: int) -> tuple[np.ndarray, np.ndarray]:
+    """Features of the last ``n`` rows, as (row, attribute, feature), and which of them are not null."""
+    def filled(values, shape):
+        values = values.combine_chunks() if isinstance(values, pa.ChunkedArray) else values
+        return (values.fill_null(0.0).to_numpy(zero_copy_only=False).reshape(shape),
+                values.is_valid().to_numpy(zero_copy_only=False).reshape(shape))
+
+    x, x_known = filled(pc.list_flatten(rows.column(3)), (-1, width))
+    t, t_known = filled(rows.column(2), (-1, 1))
+    customer = rows.column(0).combine_chunks().dictionary_encode(null_encoding="encode").indices.to_numpy()
+    places = np.arange(len(customer) - n, len(customer))
+
+    def back(k):
+        """Values and tenure k rows before, and where the customer has them."""
+        at = np.maximum(places - k, 0)
+        same = ((places >= k) & (customer[at] == customer[places]))[:, None]
+        return x[at], x_known[at] & same, t[at], t_known[at] & same
+
+    values = np.zeros((n, width, 2 * len(lags) + 4))
+    known = np.zeros(values.shape, dtype=bool)
+    now, now_known, _, _ = back(0)
+    with np.errstate(all="ignore"):
+        for i, k in enumerate(lags):
+            before, before_known, _, _ = back(k)
+            values[..., 2 * i], known[..., 2 * i] = before, before_known
+            values[..., 2 * i + 1], known[..., 2 * i + 1] = now - before, now_known & before_known
+
+        frame = [back(k) for k in range(preceding, -1, -1)]
+        count = sum(ok.astype(float) for _, ok, _, _ in frame)
+        pairs = [(v, u, ok & u_ok) for v, ok, u, u_ok in frame]
+        n_pairs = sum(ok.astype(float) for _, _, ok in pairs)
+        mean_x = sum(np.where(ok, v, 0.0) for v, _, ok in pairs) / n_pairs
+        mean_t = sum(np.where(ok, u, 0.0) for _, u, ok in pairs) / n_pairs
+        spread = sum(np.where(ok, (u - mean_t) ** 2, 0.0) for _, u, ok in pairs)
+        values[..., -4] = sum(np.where(ok, (u - mean_t) * (v - mean_x), 0.0) for v, u, ok in pairs) / spread
+        known[..., -4] = (n_pairs > 1) & (spread != 0)
+        # NaN counts as the greatest value, as in Spark's own aggregates.
+        values[..., -3] = np.maximum.reduce([np.where(ok, v, -np.inf) for v, ok, _, _ in frame])
+        values[..., -2] = np.fmin.reduce([np.where(ok, v, np.nan) for v, ok, _, _ in frame])
+        values[..., -1] = sum(np.where(ok, v, 0.0) for v, ok, _, _ in frame) / count
+        known[..., -3:] = (count > 0)[..., None]
+    return values, known
 
 
 def history_map(df: DataFrame, columns, keep=C.KEYS, out: str = "features", **kwargs) -> DataFrame:
