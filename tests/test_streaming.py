@@ -5,9 +5,12 @@ import shutil
 
 from pyspark.sql import functions as F
 
+from panelcraft import columns as C
+from panelcraft.operators import profile as PR
 from panelcraft.plans import common, labels
 from panelcraft.streaming import changelog as CL
 from panelcraft.streaming import extracts, scores
+from tests.oracle import assert_same
 
 
 def _land(src_dir, landing, name):
@@ -61,3 +64,15 @@ def test_score_file_appended_twice_changes_nothing(spark, odd_dir, scratch_dir):
     raw_nulls = spark.read.parquet(src).where(F.col("predicted").isNull()).select(
         F.lower(F.trim("experiment")), "foto_mes", "numero_de_cliente").distinct().count()
     assert nulls == raw_nulls
+
+
+def test_running_profile_takes_back_restated_rows(spark, odd_dir, scratch_dir):
+    landing, run_dir = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "run")
+    for name in ("panel_hist", "panel_recent"):
+        _land(odd_dir, landing, name)
+        job = extracts.ExtractIngest(spark, run_dir, profile=True).run(f"{landing}/*.parquet")
+    panel = common.panel(spark, odd_dir)
+    rows = panel.groupBy("foto_mes").agg(F.count(F.lit(1)).alias("n_rows"))
+    stats = PR.period_aggregates(panel, C.NUMERIC_ATTRIBUTES, {"n_nonnull": F.count, "mean": F.avg})
+    want = stats.join(rows, "foto_mes").select("foto_mes", "column_name", "n_rows", "n_nonnull", "mean")
+    assert_same(job.profiles(), want.toPandas(), ["foto_mes", "column_name"])
