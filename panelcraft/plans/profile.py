@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcraft import columns as C
+from panelcraft.operators import compare
 from panelcraft.operators import profile as PR
 from panelcraft.plans import common
 from panelcraft.plans.training import TRAIN_MONTHS
-from panelcraft.sources.panel import write_report_csv
+from panelcraft.sources.panel import read_table, write_report_csv
 
 DEFAULT_VALUE_COLUMNS = ("clase_ternaria", "cliente_vip", "Visa_status", "Master_status", "tmobile_app")
 
@@ -83,7 +84,33 @@ def column_drift(spark: SparkSession, data_dir: str, baseline=TRAIN_MONTHS) -> D
     return PR.column_drift(common.panel(spark, data_dir), C.NUMERIC_ATTRIBUTES, baseline)
 
 
+def compare_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the recent extract restates of the historic panel, per month and column, before anything is merged."""
+    return compare.compare_extracts(read_table(spark, data_dir, "panel_hist"), read_table(spark, data_dir, "panel_recent"), C.ATTRIBUTES)
+
+
 # Reference SQL (DuckDB) for the deterministic profiles.
+def _long_sql(table: str, columns, kind: str) -> str:
+    return f"""(SELECT * FROM (SELECT DISTINCT numero_de_cliente, foto_mes, {", ".join(f"{c}::{kind} AS {c}" for c in columns)} FROM {table})
+      UNPIVOT INCLUDE NULLS (v FOR column_name IN ({", ".join(columns)})))"""
+
+
+COMPARE_EXTRACTS_SQL = f"""
+WITH numbers AS (
+  SELECT foto_mes, column_name, nullif(a.v, 'nan'::DOUBLE) AS a, nullif(b.v, 'nan'::DOUBLE) AS b
+  FROM {_long_sql("panel_hist", C.NUMERIC_ATTRIBUTES, "DOUBLE")} a
+  JOIN {_long_sql("panel_recent", C.NUMERIC_ATTRIBUTES, "DOUBLE")} b USING (numero_de_cliente, foto_mes, column_name)),
+texts AS (
+  SELECT foto_mes, column_name, a.v AS a, b.v AS b
+  FROM {_long_sql("panel_hist", C.TEXT_NUMERIC, "VARCHAR")} a
+  JOIN {_long_sql("panel_recent", C.TEXT_NUMERIC, "VARCHAR")} b USING (numero_de_cliente, foto_mes, column_name)),
+pairs AS (
+  SELECT foto_mes, column_name, a IS DISTINCT FROM b AS changed, a IS NULL AS no_a, b IS NULL AS no_b, abs(a - b) AS distance FROM numbers
+  UNION ALL SELECT foto_mes, column_name, a IS DISTINCT FROM b, a IS NULL, b IS NULL, NULL FROM texts)
+SELECT foto_mes, column_name, count(*) AS n_compared, count_if(changed)::BIGINT AS n_changed, count_if(no_a AND NOT no_b)::BIGINT AS n_filled,
+       count_if(no_b AND NOT no_a)::BIGINT AS n_emptied, max(distance) AS max_change
+FROM pairs GROUP BY ALL"""
+
 COLUMN_DRIFT_SQL = "WITH " + common.PANEL_SQL + """,
 wide AS (SELECT foto_mes, """ + ", ".join(f"{c}::DOUBLE AS {c}" for c in C.NUMERIC_ATTRIBUTES) + """ FROM panel),
 long AS (

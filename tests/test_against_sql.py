@@ -37,6 +37,7 @@ CASES = [
     ("distribution", profile.distribution, profile.DISTRIBUTION_SQL, ["bin"]),
     ("broken_periods", profile.broken_periods, profile.BROKEN_PERIODS_SQL, ["foto_mes"]),
     ("column_drift", profile.column_drift, profile.COLUMN_DRIFT_SQL, ["foto_mes", "column_name"]),
+    ("compare_extracts", profile.compare_extracts, profile.COMPARE_EXTRACTS_SQL, ["foto_mes", "column_name"]),
     ("resume_trial_history", trials.resume_trial_history, trials.RESUME_TRIAL_HISTORY_SQL, ["study", "trial_number"]),
     ("top_trials", trials.top_trials, trials.TOP_TRIALS_SQL, ["study", "rank"]),
 ]
