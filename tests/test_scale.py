@@ -2,6 +2,7 @@
 
 import pytest
 
+from panelcraft.operators import sampling as S
 from panelcraft.plans import training
 
 
@@ -15,3 +16,12 @@ def plan_of(df, capsys) -> str:
 def test_history_features_are_not_shuffled(spark, small_dir, capsys, query):
     after_pass = plan_of(query(spark, small_dir), capsys).split("MapInArrow")[0]
     assert "Exchange" not in after_pass and "Join" not in after_pass
+
+
+def test_sampling_moves_no_feature_rows(spark, capsys):
+    rows = spark.range(200).selectExpr("id AS numero_de_cliente", "if(id % 10 = 0, 'BAJA+2', 'Continua') AS clase_ternaria")
+    sample = S.undersample_majority(rows, 0.25, seed=3)
+    plan = plan_of(sample, capsys)
+    assert "Exchange" not in plan and "Join" not in plan
+    assert sample.where("clase_ternaria = 'Continua'").count() == 45
+    assert S.undersample_majority(rows, 0.0, seed=3).count() == 20
