@@ -4,6 +4,7 @@ import pytest
 
 from panelcraft.operators import sampling as S
 from panelcraft.plans import training
+from panelcraft.sources import panel as P
 
 
 def plan_of(df, capsys) -> str:
@@ -25,3 +26,13 @@ def test_sampling_moves_no_feature_rows(spark, capsys):
     assert "Exchange" not in plan and "Join" not in plan
     assert sample.where("clase_ternaria = 'Continua'").count() == 45
     assert S.undersample_majority(rows, 0.0, seed=3).count() == 20
+
+
+def test_more_rows_are_merged_by_more_tasks(spark, small_dir, monkeypatch):
+    paths = [P.table_path(small_dir, name) for name in ("panel_hist", "panel_recent")]
+    rows = P.load_panel(spark, *paths).count()
+    monkeypatch.setattr(P, "ROWS_PER_TASK", 10)
+    hist, recent = (P.read_extract(spark, path) for path in paths)
+    tasks = P.merge_partitions(hist, recent)
+    assert tasks * 10 >= hist.count() > 10 * spark.sparkContext.defaultParallelism
+    assert P.load_panel(spark, *paths).count() == rows
