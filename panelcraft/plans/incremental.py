@@ -10,7 +10,7 @@ from panelcraft.operators import history as H
 from panelcraft.operators import rows as RW
 from panelcraft.operators.merge import row_hash
 from panelcraft.session import checkpoint_dir
-from panelcraft.sources.panel import read_extract, table_path, write_panel
+from panelcraft.sources.panel import merge_extracts, merge_partitions, read_extract, table_path, write_panel
 
 KEYS = list(C.KEYS)
 REACH = max(max(H.LAGS), H.ROLLING_PRECEDING)  # how many later rows a change can reach
@@ -37,14 +37,13 @@ def refresh_scope(merged: DataFrame, changed: DataFrame) -> DataFrame:
 
 def refresh_features_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """History features of the customer-months whose history the recent extract changed."""
-    from panelcraft.sources.panel import merge_extracts
     hist = read_extract(spark, table_path(data_dir, "panel_hist"))
     recent = read_extract(spark, table_path(data_dir, "panel_recent"))
-    merged = RW.parse_text_columns(merge_extracts(hist, recent))
+    merged = RW.parse_text_columns(merge_extracts(hist, recent, partitions=merge_partitions(hist, recent)))
     scope = refresh_scope(merged, changed_rows(hist, recent, merged))
     inputs = merged.join(scope.select(C.ENTITY).distinct(), C.ENTITY, "left_semi")
-    feats = H.history_map(inputs, C.history_attributes())
-    return feats.join(scope, KEYS, "left_semi")
+    marked = inputs.join(scope.withColumn("_in_scope", F.lit(True)), KEYS, "left")
+    return H.history_map(marked, C.history_attributes(), wanted=F.col("_in_scope"))
 
 
 def refresh_feature_table(spark: SparkSession, table: str, recomputed: DataFrame) -> None:

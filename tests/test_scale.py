@@ -3,7 +3,7 @@
 import pytest
 
 from panelcraft.operators import sampling as S
-from panelcraft.plans import training
+from panelcraft.plans import incremental, training
 from panelcraft.sources import panel as P
 
 
@@ -13,7 +13,7 @@ def plan_of(df, capsys) -> str:
     return capsys.readouterr().out
 
 
-@pytest.mark.parametrize("query", [training.build_features])
+@pytest.mark.parametrize("query", [training.build_features, incremental.refresh_features_incremental])
 def test_history_features_are_not_shuffled(spark, small_dir, capsys, query):
     after_pass = plan_of(query(spark, small_dir), capsys).split("MapInArrow")[0]
     assert "Exchange" not in after_pass and "Join" not in after_pass
