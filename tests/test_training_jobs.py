@@ -67,3 +67,11 @@ def test_a_stopped_study_resumes(spark, small_dir, scratch_dir, monkeypatch):
     best = training.tuning_study_job(spark, small_dir, scratch_dir, "s_gbt_a", finished + 3)
     assert [n for n, _ in ran] == [last + 1, last + 2]
     assert best.where("rank = 1").first()["trial_number"] == last + 2
+
+
+def test_pruning_makes_the_features_once(spark, made_up, monkeypatch):
+    made, make, fit, stump = [], training.feature_table, training.fit_seeds, {"num_iterations": 1, "max_depth": 1}
+    monkeypatch.setattr(training, "feature_table", lambda *args, **kw: made.append(1) or make(*args, **kw))
+    monkeypatch.setattr(training, "fit_seeds", lambda table, months, seeds, *_: fit(table, months, seeds[:1], params=stump))
+    kept = training.prune_features_by_importance(spark, "").select("features").first()[0]
+    assert len(made) == 1 and list(kept) == ["signal"]
