@@ -11,6 +11,8 @@ expansion happens inside the task that feeds the next exchange.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,13 +50,25 @@ def member_values(members: Column, field: str) -> Column:
 
 
 def blend(gathered: DataFrame, runs, keep) -> DataFrame:
-    """Mean score of every subset of ``runs``, by ``mask``, for the customers that all its members scored."""
-    exploded = gathered.select(*keep, "_by_run", F.explode(F.sequence(F.lit(1).cast("long"), F.lit((1 << len(runs)) - 1).cast("long"))).alias("mask")
-                               ).withColumn("members", members_of(F.col("mask"), runs))
-    scores = member_values(F.col("members"), "score")
-    mean = F.aggregate(scores, F.lit(0.0), lambda acc, x: acc + x) / F.size("members")
-    return exploded.where(F.forall(scores, lambda x: x.isNotNull())).select(
-        *keep, "mask", "members", F.size("members").alias("n_members"), mean.alias("score"), "_by_run")
+    """Mean score of every subset of ``runs``, by ``mask``, for the customers that all its members scored.
+
+    Each run's score is read from the map once per row and then added where the mask has the run, so a subset costs
+    a few sums of plain columns.
+    """
+    runs = list(runs)
+    columns = [f"_score_{i}" for i in range(len(runs))]
+    rows = gathered.select(*keep, "_by_run", *[F.try_element_at("_by_run", F.lit(r))["score"].alias(c) for r, c in zip(runs, columns)])
+
+    def over_runs(value, start: Column) -> Column:
+        return reduce(lambda total, i: total + value(i), range(len(runs)), start)
+
+    missing = over_runs(lambda i: F.when(F.col(columns[i]).isNull(), 1 << i).otherwise(0), F.lit(0).cast("long"))
+    subsets = F.explode(F.sequence(F.lit(1).cast("long"), F.lit((1 << len(runs)) - 1).cast("long")))
+    exploded = rows.withColumn("_missing", missing).withColumn("mask", subsets).where(F.col("mask").bitwiseAND(F.col("_missing")) == 0)
+    total = over_runs(lambda i: F.when(F.getbit("mask", F.lit(i)) == 1, F.col(columns[i])).otherwise(0.0), F.lit(0.0))
+    size = F.bit_count("mask")
+    return exploded.select(*keep, "mask", members_of(F.col("mask"), runs).alias("members"), size.alias("n_members"),
+                           (total / size).alias("score"), "_by_run")
 
 
 def fixed_blend(scores: DataFrame, members, keys=(C.PERIOD, C.ENTITY)) -> DataFrame:
