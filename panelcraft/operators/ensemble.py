@@ -5,8 +5,7 @@ runs only counts customers scored by every member. Rather than joining the
 score table to a (subset, member) table, which multiplies score rows by the
 number of subsets before any reduction, each customer-month's scores are first
 gathered into one map (a single shuffle of the score table), and every subset
-is then evaluated from that map with higher-order functions. The subset
-expansion happens inside the task that feeds the next exchange.
+is then a sum over the runs' scores of that one row. The subset expansion happens inside the task that feeds the next exchange.
 """
 
 from __future__ import annotations

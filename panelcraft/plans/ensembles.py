@@ -74,18 +74,23 @@ def ensemble_contact_lists(spark: SparkSession, data_dir: str, k: int = 11500, m
     flagged = ordered_positions(month_scores, [RUN], R.score_order("score")).withColumn(
         "flag", F.when(F.col("position") < k, 1).otherwise(0))
     gathered = EN.gather_scores(flagged, [C.ENTITY], ("score", "flag"))
-    blended = EN.blend(gathered, members, [C.ENTITY])
-    votes = F.aggregate(EN.member_values(F.col("members"), "flag"), F.lit(0), lambda acc, x: acc + x)
+    # A bit for each run that votes for the customer, so that a subset's votes are the bits it shares with the mask.
+    voters = F.aggregate(F.transform(EN.member_values(F.array(*[F.lit(m) for m in members]), "flag"),
+                                     lambda flag, i: F.when(flag == 1, F.pow(F.lit(2), i).cast("long")).otherwise(0)),
+                         F.lit(0).cast("long"), lambda total, x: total + x)
+    blended = EN.blend(gathered.withColumn("_voters", voters), members, [C.ENTITY, "_voters"])
+    votes = F.bit_count(F.col("mask").bitwiseAND(F.col("_voters")))
     voted = blended.select(
         "mask", C.ENTITY, F.col("score").alias("mean_score"),
         F.when(votes >= F.col("n_members") / 2, 1).otherwise(0).cast("int").alias("vote"),
-        F.explode(F.array(F.lit("mean"), F.lit("vote"))).alias("method"),
+        F.explode(F.array(F.lit(False), F.lit(True))).alias("_by_vote"),
     )
-    key = F.when(F.col("method") == "vote", F.col("vote")).otherwise(F.lit(0))
-    ranked = ordered_positions(voted.withColumn("_key", key), ["mask", "method"],
+    key = F.when(F.col("_by_vote"), F.col("vote")).otherwise(F.lit(0))
+    ranked = ordered_positions(voted.withColumn("_key", key), ["mask", "_by_vote"],
                                [F.col("_key").desc(), F.col("mean_score").desc(), F.col(C.ENTITY).asc()])
+    method = F.when(F.col("_by_vote"), "vote").otherwise("mean").alias("method")
     return ranked.where(F.col("position") < k).join(EN.subset_table(spark, members), "mask").select(
-        "subset_id", "method", C.ENTITY, (F.col("position") + 1).alias("rank"), "mean_score", "vote")
+        "subset_id", method, C.ENTITY, (F.col("position") + 1).alias("rank"), "mean_score", "vote")
 
 
 def write_contact_lists(lists: DataFrame, out_dir: str) -> None:

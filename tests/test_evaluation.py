@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from panelcraft.operators import ensemble as EN
 from panelcraft.operators import ordering
 from panelcraft.operators import profit as R
+from panelcraft.plans import ensembles
 
 
 def test_only_leavers_get_running_sums_and_the_figures_stay(spark, monkeypatch):
@@ -31,3 +32,11 @@ def test_blended_scores_are_plain_sums(spark, capsys):
     capsys.readouterr()
     blended.explain()
     assert "lambda" not in capsys.readouterr().out
+
+
+def test_contact_lists_order_rows_without_text(spark, small_dir, monkeypatch):
+    ordered = []
+    monkeypatch.setattr(ensembles, "ordered_positions", lambda df, *a, run=ensembles.ordered_positions: ordered.append(df) or run(df, *a))
+    lists = ensembles.ensemble_contact_lists(spark, small_dir, k=5, members=ensembles.DEFAULT_BLEND[:2])
+    assert "string" not in dict(ordered[-1].dtypes).values()
+    assert {r[0] for r in lists.select("method").distinct().collect()} == {"mean", "vote"}
