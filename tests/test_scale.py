@@ -2,6 +2,7 @@
 
 import pytest
 
+from panelcraft.operators import history as H
 from panelcraft.operators import sampling as S
 from panelcraft.plans import incremental, training
 from panelcraft.sources import panel as P
@@ -36,3 +37,9 @@ def test_more_rows_are_merged_by_more_tasks(spark, small_dir, monkeypatch):
     tasks = P.merge_partitions(hist, recent)
     assert tasks * 10 >= hist.count() > 10 * spark.sparkContext.defaultParallelism
     assert P.load_panel(spark, *paths).count() == rows
+
+
+def test_extracts_are_merged_and_looked_back_on_in_one_shuffle(spark, small_dir, capsys):
+    merged = P.load_panel(spark, *[P.table_path(small_dir, name) for name in ("panel_hist", "panel_recent")])
+    plan = plan_of(H.lags(merged, ["mrentabilidad"]), capsys)
+    assert plan.count("Exchange") == 1 and "Join" not in plan and "Aggregate" not in plan
